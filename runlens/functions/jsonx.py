@@ -1,0 +1,80 @@
+"""Strict JSON parsing and typed extraction from VARIANT values.
+
+Spark's ``try_parse_json`` rejects repeated keys, bad escapes and truncated
+text, but it stops after the first value and ignores whatever follows. The
+strict parse therefore wraps the text: ``[text]`` must hold exactly one
+element, and ``[text,1]`` must be an array of exactly two elements, which
+holds only when nothing but white space follows the value. Both checks run
+in the JVM; the second one only scans tokens and builds nothing.
+
+The wrapped value is kept as is (extracting element 0 would copy the whole
+document), so paths into the document start with ``DOC``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DOC = "$[0]"
+
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def parse_wrapped(text: Column) -> Column:
+    """The VARIANT of ``[text]``; null when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def nothing_after_value(text: Column) -> Column:
+    """True when ``[text,1]`` is an array of two elements: no text follows the value."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2,
+                      F.lit(False))
+
+
+def strict_from_wrapped(wrapped: Column, nothing_after: Column) -> Column:
+    """``wrapped`` when it holds exactly one value and nothing follows it; else null."""
+    single = (F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+              & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+    return F.when(single & nothing_after, wrapped)
+
+
+def parse_strict(text: Column) -> Column:
+    """One strict RFC 8259 JSON value, wrapped in a one-element VARIANT array; null if invalid.
+
+    For use in a single expression; ``runlens.operators.har.parsed_results``
+    splits the steps so that the parse is evaluated once per row.
+    """
+    return strict_from_wrapped(parse_wrapped(text), nothing_after_value(text))
+
+
+def is_number(v: Column) -> Column:
+    """True when a VARIANT holds a JSON number (false for null, strings, booleans)."""
+    schema = F.schema_of_variant(v)
+    return F.coalesce(schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL"), F.lit(False))
+
+
+def is_string(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
+
+
+def number_as(v: Column, sql_type: str) -> Column:
+    """A JSON number truncated toward zero to ``sql_type``; null for non-numbers or overflow."""
+    return F.when(is_number(v), F.try_variant_get(v, "$", sql_type))
+
+
+def string_value(v: Column) -> Column:
+    """The decoded text of a JSON string; null for anything else."""
+    return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
+
+
+def field_text(v: Column) -> Column:
+    """A JSON field as text: strings decoded, other values as compact JSON, null for null."""
+    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+            .when(is_string(v), F.try_variant_get(v, "$", "string"))
+            .otherwise(F.to_json(v)))
+
+
+def sub(v: Column, path: str) -> Column:
+    """The VARIANT at ``path`` (``$``-rooted), null when the path is absent."""
+    return F.try_variant_get(v, path, "variant")

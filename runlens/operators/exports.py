@@ -57,3 +57,14 @@ def staged_backlog_by_testcase(testresults: DataFrame) -> DataFrame:
         F.min("datetime_run").alias("oldest_run"), F.max("datetime_run").alias("newest_run"),
         F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("har_bytes"),
         F.max(size).cast("bigint").alias("max_har_bytes"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+STAGED_BACKLOG_BY_TESTCASE_SQL = """
+SELECT testcase_id, COUNT(*) AS staged, MIN(datetime_run) AS oldest_run, MAX(datetime_run) AS newest_run,
+       CAST(COALESCE(SUM(strlen(har)), 0) AS BIGINT) AS har_bytes, CAST(MAX(strlen(har)) AS BIGINT) AS max_har_bytes
+FROM testresults GROUP BY testcase_id
+"""
+
+COUNT_STAGED_RESULTS_SQL = "SELECT COUNT(*) AS staged FROM testresults"

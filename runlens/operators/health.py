@@ -207,3 +207,155 @@ def testcase_health_30d(statistics: DataFrame, now: Column, days: int = 30) -> D
             .select("testcase_id", "runs", "error_runs", "empty_runs",
                     (1 - F.col("error_runs") / F.col("runs")).alias("availability"),
                     "last_run", F.col("median_runtime_ms").cast("int").alias("median_runtime_ms")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each report returns; tests compare the reports with it. Reports that
+# take "now" are stated at 2025-11-28 06:00:00 UTC.
+
+STATISTICS_VIEW_SQL = """
+SELECT testcase_id, day_bucket, testresult_id, testresult_datetime_run,
+       COALESCE(runtime_milliseconds, 0) AS runtime_milliseconds,
+       COALESCE(number_of_200, 0) AS number_of_200, COALESCE(number_of_400, 0) AS number_of_400,
+       COALESCE(number_of_500, 0) AS number_of_500
+FROM statistics
+"""
+
+ERROR_RUNS_SQL = """
+SELECT * FROM statistics
+WHERE COALESCE(number_of_400, 0) > 0 OR COALESCE(number_of_500, 0) > 0
+"""
+
+DAILY_TESTCASE_SUMMARY_SQL = """
+SELECT testcase_id, day_bucket, COUNT(*) AS runs,
+       COUNT(*) FILTER (WHERE runtime_milliseconds = -1) AS empty_runs,
+       COUNT(*) FILTER (WHERE COALESCE(number_of_500, 0) > 0) AS error_runs,
+       AVG(runtime_milliseconds) FILTER (WHERE runtime_milliseconds >= 0) AS avg_runtime_ms,
+       MAX(runtime_milliseconds) FILTER (WHERE runtime_milliseconds >= 0) AS max_runtime_ms,
+       CAST(SUM(COALESCE(number_of_200, 0)) AS BIGINT) AS total_200,
+       CAST(SUM(COALESCE(number_of_400, 0)) AS BIGINT) AS total_400,
+       CAST(SUM(COALESCE(number_of_500, 0)) AS BIGINT) AS total_500
+FROM statistics GROUP BY testcase_id, day_bucket
+"""
+
+TESTCASE_ACTIVITY_SQL = """
+SELECT testcase_id, MIN(testresult_datetime_run) AS first_run, MAX(testresult_datetime_run) AS last_run,
+       COUNT(*) AS runs, COUNT(DISTINCT day_bucket) AS days
+FROM statistics GROUP BY testcase_id
+"""
+
+SILENT_TESTCASES_SQL = """
+SELECT testcase_id, MAX(testresult_datetime_run) AS last_run,
+       CAST(FLOOR(epoch(TIMESTAMPTZ '2025-11-28 06:00:00+00') - epoch(MAX(testresult_datetime_run))) AS BIGINT)
+           AS silent_seconds
+FROM statistics GROUP BY testcase_id
+HAVING MAX(testresult_datetime_run) < TIMESTAMPTZ '2025-11-27 06:00:00+00'
+"""
+
+HOURLY_ERROR_RATE_SQL = """
+SELECT testcase_id, to_timestamp(FLOOR(epoch(testresult_datetime_run) / 3600) * 3600) AS hour,
+       COUNT(*) AS runs, COUNT(*) FILTER (WHERE COALESCE(number_of_500, 0) > 0) AS error_runs,
+       COUNT(*) FILTER (WHERE COALESCE(number_of_500, 0) > 0) / COUNT(*) AS error_rate
+FROM statistics GROUP BY 1, 2
+"""
+
+BUCKET_MISMATCH_AUDIT_SQL = """
+SELECT testcase_id, day_bucket, testresult_datetime_run,
+       strftime(timezone('UTC', testresult_datetime_run), '%Y-%m-%d') AS utc_day
+FROM statistics
+WHERE day_bucket <> strftime(timezone('UTC', testresult_datetime_run), '%Y-%m-%d')
+"""
+
+DURATION_PERCENTILES_EXACT_SQL = """
+WITH v AS (
+  SELECT testcase_id, runtime_milliseconds AS r,
+         ROW_NUMBER() OVER (PARTITION BY testcase_id ORDER BY runtime_milliseconds) AS rn,
+         COUNT(*) OVER (PARTITION BY testcase_id) AS n
+  FROM statistics WHERE runtime_milliseconds >= 0)
+SELECT testcase_id, n,
+       MAX(r) FILTER (WHERE rn = (n * 50 + 99) // 100) AS p50,
+       MAX(r) FILTER (WHERE rn = (n * 95 + 99) // 100) AS p95,
+       MAX(r) FILTER (WHERE rn = (n * 99 + 99) // 100) AS p99
+FROM v GROUP BY testcase_id, n
+"""
+
+LATEST_N_RUNS_SQL = """
+SELECT * FROM (
+  SELECT testcase_id,
+         CAST(ROW_NUMBER() OVER (PARTITION BY testcase_id ORDER BY testresult_datetime_run DESC,
+              day_bucket DESC, testresult_id ASC NULLS LAST) AS INT) AS rank,
+         day_bucket, testresult_id, testresult_datetime_run,
+         COALESCE(runtime_milliseconds, 0) AS runtime_milliseconds,
+         COALESCE(number_of_200, 0) AS number_of_200, COALESCE(number_of_400, 0) AS number_of_400,
+         COALESCE(number_of_500, 0) AS number_of_500
+  FROM statistics) WHERE rank <= 100
+"""
+
+FAILURE_STREAKS_SQL = """
+WITH o AS (
+  SELECT testcase_id, testresult_datetime_run AS ts, number_of_500,
+         COALESCE(number_of_500, 0) > 0 AS failing,
+         ROW_NUMBER() OVER (PARTITION BY testcase_id ORDER BY testresult_datetime_run, day_bucket) AS rn,
+         ROW_NUMBER() OVER (PARTITION BY testcase_id, COALESCE(number_of_500, 0) > 0
+                            ORDER BY testresult_datetime_run, day_bucket) AS rn_same
+  FROM statistics)
+SELECT testcase_id, MIN(ts) AS streak_start, MAX(ts) AS streak_end, COUNT(*) AS runs,
+       CAST(SUM(number_of_500) AS BIGINT) AS total_500
+FROM o WHERE failing GROUP BY testcase_id, rn - rn_same HAVING COUNT(*) >= 3
+"""
+
+RUN_GAPS_SQL = """
+WITH busy AS (SELECT testcase_id FROM statistics GROUP BY 1 HAVING COUNT(*) >= 10),
+o AS (
+  SELECT s.testcase_id, testresult_datetime_run AS ts,
+         LAG(testresult_datetime_run) OVER (PARTITION BY s.testcase_id
+                                            ORDER BY testresult_datetime_run, day_bucket) AS prev
+  FROM statistics s JOIN busy USING (testcase_id)),
+g AS (
+  SELECT testcase_id, prev AS gap_start, ts AS gap_end,
+         CAST(epoch(ts) - epoch(prev) AS BIGINT) AS gap_seconds
+  FROM o WHERE prev IS NOT NULL),
+m AS (
+  SELECT testcase_id, gap_seconds,
+         ROW_NUMBER() OVER (PARTITION BY testcase_id ORDER BY gap_seconds) AS rn,
+         COUNT(*) OVER (PARTITION BY testcase_id) AS cnt
+  FROM g),
+med AS (SELECT testcase_id, MAX(gap_seconds) FILTER (WHERE rn = (cnt + 1) // 2) AS median_gap_seconds
+        FROM m GROUP BY 1)
+SELECT g.testcase_id, gap_start, gap_end, gap_seconds, median_gap_seconds
+FROM g JOIN med USING (testcase_id) WHERE gap_seconds > 3 * median_gap_seconds
+"""
+
+SLOW_RUNS_VS_TRAILING_MEDIAN_SQL = """
+WITH o AS (
+  SELECT testcase_id, day_bucket, testresult_datetime_run, runtime_milliseconds,
+         ROW_NUMBER() OVER (PARTITION BY testcase_id ORDER BY testresult_datetime_run, day_bucket) AS rn,
+         list_sort(LIST(runtime_milliseconds) OVER (PARTITION BY testcase_id
+             ORDER BY testresult_datetime_run, day_bucket ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)) AS prev
+  FROM statistics WHERE runtime_milliseconds >= 0),
+t AS (SELECT *, (CAST(prev[10] AS DOUBLE) + CAST(prev[11] AS DOUBLE)) / 2 AS trailing_median FROM o WHERE rn > 20)
+SELECT testcase_id, day_bucket, testresult_datetime_run, runtime_milliseconds, trailing_median
+FROM t WHERE runtime_milliseconds > 3 * trailing_median
+"""
+
+TESTCASE_HEALTH_30D_SQL = """
+WITH r AS (
+  SELECT * FROM statistics
+  WHERE testresult_datetime_run >= TIMESTAMPTZ '2025-10-29 06:00:00+00'
+    AND testresult_datetime_run <= TIMESTAMPTZ '2025-11-28 06:00:00+00'),
+agg AS (
+  SELECT testcase_id, COUNT(*) AS runs,
+         COUNT(*) FILTER (WHERE COALESCE(number_of_500, 0) > 0) AS error_runs,
+         COUNT(*) FILTER (WHERE runtime_milliseconds = -1) AS empty_runs,
+         MAX(testresult_datetime_run) AS last_run
+  FROM r GROUP BY 1),
+m AS (
+  SELECT testcase_id, runtime_milliseconds AS v,
+         ROW_NUMBER() OVER (PARTITION BY testcase_id ORDER BY runtime_milliseconds) AS rn,
+         COUNT(*) OVER (PARTITION BY testcase_id) AS cnt
+  FROM r WHERE runtime_milliseconds >= 0),
+med AS (SELECT testcase_id, MAX(v) FILTER (WHERE rn = (cnt + 1) // 2) AS median_runtime_ms FROM m GROUP BY 1)
+SELECT agg.testcase_id, runs, error_runs, empty_runs, 1 - error_runs / runs AS availability,
+       last_run, median_runtime_ms
+FROM agg LEFT JOIN med USING (testcase_id)
+"""

@@ -238,3 +238,120 @@ def lookup_near_misses(requests: DataFrame, statistics: DataFrame) -> DataFrame:
             .join(candidates, "_norm"))
     return hits.groupBy("request_id", "testcase_id").agg(
         F.countDistinct("_candidate").alias("candidates"), F.min("_candidate").alias("suggestion"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the lookups return when asked at 2025-11-28 06:00:00 UTC; tests compare
+# the lookups with it.
+
+_VALIDATION_CTE = r"""
+v0 AS (
+  SELECT request_id, testcase_id, min_datetime,
+         CASE WHEN regexp_full_match(COALESCE(min_datetime, '1970-01-01 00:00:00+0000'),
+                                     '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{4}')
+              THEN try_strptime(COALESCE(min_datetime, '1970-01-01 00:00:00+0000'), '%Y-%m-%d %H:%M:%S%z')
+         END AS parsed
+  FROM lookup_requests),
+v AS (
+  SELECT request_id, testcase_id,
+         CASE WHEN parsed IS NOT NULL
+              THEN GREATEST(parsed, TIMESTAMPTZ '2025-10-29 06:00:00+00') END AS since,
+         CASE WHEN parsed IS NOT NULL THEN strftime(timezone('UTC',
+              GREATEST(parsed, TIMESTAMPTZ '2025-10-29 06:00:00+00')), '%Y-%m-%d') END AS first_bucket,
+         CASE WHEN parsed IS NOT NULL THEN '2025-11-28' END AS last_bucket,
+         CASE WHEN parsed IS NULL
+              THEN 'Invalid minTestresultDatetimeRun format. You provided ''' || min_datetime
+                   || ''', use yyyy-MM-dd HH:mm:ssZ (e.g. 2016-01-02 03:04:05+0600)' END AS error
+  FROM v0)"""
+
+LOOKUP_REQUEST_VALIDATION_SQL = f"""
+WITH {_VALIDATION_CTE}
+SELECT request_id, testcase_id, since, first_bucket, last_bucket,
+       CASE WHEN since IS NOT NULL THEN first_bucket > last_bucket END AS future, error
+FROM v
+"""
+
+LOOKUP_DAY_BUCKETS_SQL = f"""
+WITH {_VALIDATION_CTE},
+d AS (
+  SELECT request_id, last_bucket,
+         unnest(generate_series(CAST(first_bucket AS DATE), CAST(last_bucket AS DATE), INTERVAL 1 DAY)) AS day
+  FROM v WHERE error IS NULL AND first_bucket <= last_bucket)
+SELECT request_id, strftime(day, '%Y-%m-%d') AS day_bucket,
+       CAST(date_diff('day', CAST(day AS DATE), CAST(last_bucket AS DATE)) + 1 AS INT) AS day_rank
+FROM d
+"""
+
+_MATCHES_CTE = """
+m AS (
+  SELECT v.request_id, s.*
+  FROM v JOIN statistics s
+    ON s.testcase_id = v.testcase_id AND s.day_bucket BETWEEN v.first_bucket AND v.last_bucket
+   AND s.testresult_datetime_run >= v.since
+  WHERE v.error IS NULL)"""
+
+BULK_STATISTICS_LOOKUP_SQL = f"""
+WITH {_VALIDATION_CTE}, {_MATCHES_CTE}
+SELECT request_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY testresult_datetime_run DESC,
+            day_bucket DESC, testresult_id ASC NULLS LAST) AS INT) AS position,
+       testresult_id, testresult_datetime_run,
+       COALESCE(runtime_milliseconds, 0) AS runtime_milliseconds,
+       COALESCE(number_of_200, 0) AS number_of_200, COALESCE(number_of_400, 0) AS number_of_400,
+       COALESCE(number_of_500, 0) AS number_of_500, CAST(NULL AS VARCHAR) AS error
+FROM m
+UNION ALL
+SELECT request_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, error FROM v WHERE error IS NOT NULL
+"""
+
+LOOKUP_RESULT_COUNTS_SQL = f"""
+WITH {_VALIDATION_CTE}, {_MATCHES_CTE},
+c AS (SELECT request_id, COUNT(*) AS n FROM m GROUP BY 1)
+SELECT v.request_id, COALESCE(c.n, 0) AS rows, v.error IS NOT NULL AS invalid
+FROM v LEFT JOIN c USING (request_id)
+"""
+
+_BUSIEST = """(SELECT testcase_id FROM statistics GROUP BY testcase_id
+               ORDER BY COUNT(*) DESC, testcase_id LIMIT 1)"""
+
+STATISTICS_SINCE_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY testresult_datetime_run DESC, day_bucket DESC,
+            testresult_id ASC NULLS LAST) AS INT) AS position,
+       testresult_id, testresult_datetime_run,
+       COALESCE(runtime_milliseconds, 0) AS runtime_milliseconds,
+       COALESCE(number_of_200, 0) AS number_of_200, COALESCE(number_of_400, 0) AS number_of_400,
+       COALESCE(number_of_500, 0) AS number_of_500
+FROM statistics
+WHERE testcase_id = {_BUSIEST} AND day_bucket BETWEEN '2025-11-20' AND '2025-11-28'
+  AND testresult_datetime_run >= TIMESTAMPTZ '2025-11-20 00:00:00+00'
+"""
+
+STATISTICS_LOOKUP_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY testresult_datetime_run DESC, day_bucket DESC,
+            testresult_id ASC NULLS LAST) AS INT) AS position,
+       testresult_id, testresult_datetime_run,
+       COALESCE(runtime_milliseconds, 0) AS runtime_milliseconds,
+       COALESCE(number_of_200, 0) AS number_of_200, COALESCE(number_of_400, 0) AS number_of_400,
+       COALESCE(number_of_500, 0) AS number_of_500
+FROM statistics
+WHERE testcase_id = {_BUSIEST} AND day_bucket BETWEEN '2025-11-27' AND '2025-11-28'
+  AND testresult_datetime_run >= TIMESTAMPTZ '2025-11-27 11:00:00+00'
+"""
+
+STATISTICS_BUCKET_SCAN_SQL = f"""
+SELECT * FROM statistics
+WHERE testcase_id = {_BUSIEST} AND day_bucket = '2025-11-27'
+  AND testresult_datetime_run >= TIMESTAMPTZ '2025-11-27 12:00:00+00'
+"""
+
+LOOKUP_NEAR_MISSES_SQL = r"""
+WITH known AS (SELECT DISTINCT testcase_id FROM statistics),
+u AS (
+  SELECT request_id, testcase_id, upper(regexp_replace(testcase_id, '^\s+|\s+$', '', 'g')) AS norm
+  FROM lookup_requests r WHERE testcase_id NOT IN (SELECT testcase_id FROM known))
+SELECT u.request_id, u.testcase_id, COUNT(DISTINCT k.testcase_id) AS candidates,
+       MIN(k.testcase_id) AS suggestion
+FROM u JOIN known k ON upper(k.testcase_id) = u.norm
+WHERE u.norm <> ''
+GROUP BY u.request_id, u.testcase_id
+"""

@@ -61,3 +61,31 @@ def statistics_key_collisions(testresults: DataFrame, statistics: DataFrame) ->
     joined = staged.join(stored, KEY, "left").select(
         *KEY, "staged_results", F.coalesce("in_statistics", F.lit(False)).alias("in_statistics"))
     return joined.where((F.col("staged_results") >= 2) | F.col("in_statistics"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+REBUCKET_CONFLICTS_SQL = """
+SELECT l.testcase_id, s.day_bucket, l.datetime_run AS testresult_datetime_run,
+       l.runtime_milliseconds AS legacy_runtime_ms, s.runtime_milliseconds AS current_runtime_ms,
+       l.number_of_500 AS legacy_500, s.number_of_500 AS current_500,
+       (l.runtime_milliseconds IS NOT DISTINCT FROM s.runtime_milliseconds
+        AND l.number_of_200 IS NOT DISTINCT FROM s.number_of_200
+        AND l.number_of_400 IS NOT DISTINCT FROM s.number_of_400
+        AND l.number_of_500 IS NOT DISTINCT FROM s.number_of_500) AS same_measures
+FROM legacy_statistics l JOIN statistics s
+  ON s.testcase_id = l.testcase_id AND s.testresult_datetime_run = l.datetime_run
+ AND s.day_bucket = strftime(timezone('UTC', l.datetime_run), '%Y-%m-%d')
+"""
+
+STATISTICS_KEY_COLLISIONS_SQL = """
+WITH k AS (
+  SELECT testcase_id, strftime(timezone('UTC', datetime_run), '%Y-%m-%d') AS day_bucket,
+         datetime_run AS testresult_datetime_run, COUNT(*) AS staged_results
+  FROM testresults WHERE testcase_id IS NOT NULL AND datetime_run IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT DISTINCT testcase_id, day_bucket, testresult_datetime_run FROM statistics)
+SELECT k.testcase_id, k.day_bucket, k.testresult_datetime_run, k.staged_results,
+       s.testcase_id IS NOT NULL AS in_statistics
+FROM k LEFT JOIN s USING (testcase_id, day_bucket, testresult_datetime_run)
+WHERE k.staged_results >= 2 OR s.testcase_id IS NOT NULL
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from runlens import schemas
 from runlens.functions import jsonx
 from runlens.functions.times import parse_run_datetime
-from runlens.operators.har import barrier
+from runlens.operators.har import barrier, spread_for_parsing
 
 FIELDS = schemas.EXPORT_RECORD_FIELDS
 
@@ -42,28 +42,44 @@ def read_export_text(spark: SparkSession, path: str) -> DataFrame:
         "file_name", (F.col("_block") + F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line")
 
 
+# White space trimmed from both ends of a line: space, tab, LF, VT, FF, CR.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def _trimmed(line: Column) -> Column:
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
+def _without_trailing_comma(text: Column) -> Column:
+    return F.when(text.endswith(","), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def classify_export_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``kind`` (framing, record or bad_json) and, for records, the seven fields."""
+    """Every line with ``kind`` (framing, record or bad_json) and, for records, the seven fields.
+
+    A line is parsed once. A strictly valid body that starts with ``{`` is an
+    object; each field is then taken from the parsed value once, in its own
+    projection, and typed from there.
+    """
     t = _trimmed(F.col("line"))
     framing = (t == "") | (t == "[") | (t == "]")
-    body = F.regexp_replace(t, ",$", "")
+    body = _without_trailing_comma(t)
     parsed = barrier(
-        lines.select("file_name", "line_no", framing.alias("_framing"), body.alias("_body")),
+        spread_for_parsing(lines.select("file_name", "line_no", framing.alias("_framing"), body.alias("_body"))),
         F.col("file_name"), F.col("line_no"), F.col("_framing"),
+        F.col("_body").startswith("{").alias("_brace"),
         F.when(~F.col("_framing"), jsonx.parse_wrapped(F.col("_body"))).alias("_wrapped"),
         F.when(~F.col("_framing"), jsonx.nothing_after_value(F.col("_body"))).alias("_after"))
-    doc = jsonx.strict_from_wrapped(F.col("_wrapped"), F.coalesce(F.col("_after"), F.lit(False)))
-    is_object = F.coalesce(F.schema_of_variant(jsonx.sub(doc, "$[0]")).startswith("OBJECT"), F.lit(False))
-    kind = (F.when(F.col("_framing"), F.lit("framing"))
-            .when(is_object, F.lit("record"))
-            .otherwise(F.lit("bad_json")))
-    return parsed.select(
-        "file_name", "line_no", kind.alias("kind"),
-        *[F.when(is_object, jsonx.field_text(jsonx.sub(doc, f"$[0].{f}"))).alias(f) for f in FIELDS])
+    w = F.col("_wrapped")
+    is_object = (F.col("_brace") & w.isNotNull() & F.coalesce(F.col("_after"), F.lit(False))
+                 & F.try_variant_get(w, "$[1]", "variant").isNull())
+    values = barrier(
+        parsed, F.col("file_name"), F.col("line_no"),
+        F.when(F.col("_framing"), F.lit("framing")).when(is_object, F.lit("record"))
+        .otherwise(F.lit("bad_json")).alias("kind"),
+        *[F.when(is_object, jsonx.sub(w, f"$[0].{f}")).alias(f"_v_{f}") for f in FIELDS])
+    return values.select(
+        "file_name", "line_no", "kind", *[jsonx.field_text(F.col(f"_v_{f}")).alias(f) for f in FIELDS])
 
 
 def read_result_export(lines: DataFrame) -> DataFrame:
@@ -77,8 +93,9 @@ def _normalized_with_reason(records: DataFrame) -> DataFrame:
     reason = (F.when(F.col("id").isNull() | F.col("testcaseId").isNull() | F.col("har").isNull(),
                      F.lit("missing_field"))
               .when(run.isNull(), F.lit("bad_datetime")))
+    kind = F.col("kind") if "kind" in records.columns else F.lit("record")
     return records.select(
-        "file_name", "line_no",
+        "file_name", "line_no", kind.alias("_kind"),
         F.col("id").alias("testresult_id"), F.col("testcaseId").alias("testcase_id"),
         run.alias("datetime_run"), "har", F.lit(False).alias("is_analyzed"),
         F.col("exitCode").alias("exit_code"),
@@ -97,14 +114,19 @@ def normalize_results(records: DataFrame) -> DataFrame:
                     "is_analyzed", "exit_code", "fail_screenshot_filename"))
 
 
+def import_lines(lines: DataFrame) -> DataFrame:
+    """Every non-framing line once: normalized record columns and the reject reason (null if usable)."""
+    classified = classify_export_lines(lines).where(F.col("kind") != "framing")
+    normalized = _normalized_with_reason(classified)
+    return normalized.select(
+        "file_name", "line_no", "testresult_id", "testcase_id", "datetime_run", "har", "is_analyzed",
+        "exit_code", "fail_screenshot_filename",
+        F.when(F.col("_kind") == "bad_json", F.lit("bad_json")).otherwise(F.col("reason")).alias("reason"))
+
+
 def rejected_export_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither framing nor a usable record, with the first reason that applies."""
-    classified = classify_export_lines(lines)
-    bad = classified.where(F.col("kind") == "bad_json").select(
-        "file_name", "line_no", F.lit("bad_json").alias("reason"))
-    unusable = (_normalized_with_reason(classified.where(F.col("kind") == "record"))
-                .where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"))
-    return bad.unionByName(unusable)
+    return import_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
 def latest_per_result(normalized: DataFrame) -> DataFrame:

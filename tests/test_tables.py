@@ -11,7 +11,7 @@ from runlens import schemas
 from runlens.operators import har
 from runlens.plans import batch
 from runlens.session import new_work_path
-from runlens.sources import tables
+from runlens.sources import export, tables
 
 UTC = dt.timezone.utc
 
@@ -111,13 +111,25 @@ def test_exports_to_statistics_rerun_adds_nothing(spark, sf001):
     assert _rows(second.statistics) == rows
     assert tables.read_testresults(spark, second.staging_path).count() == 0
     # Equal to one upsert of the staging table as it stood after the import.
-    imported, _ = batch.import_exports(spark, lines, staging)
+    given = spark.read.schema(schemas.TESTRESULTS).parquet(f"{sf001}/testresults.parquet")
     check = batch.materialize_statistics(spark, spark.read.schema(schemas.STATISTICS)
                                          .parquet(f"{sf001}/statistics.parquet"))
-    expected = tables.upsert_statistics(spark, check, har.run_statistics(tables.read_testresults(spark, imported)))
+    expected = tables.upsert_statistics(spark, check, har.run_statistics(export.import_result_export(lines, given)))
     assert _rows(expected) == rows
 
 
+def test_a_reimported_result_replaces_the_staged_one(spark):
+    t = dt.datetime(2025, 11, 27, 10, 0, 0, tzinfo=UTC)
+    stats_path = batch.materialize_statistics(spark, spark.createDataFrame([], schemas.STATISTICS))
+    staging = batch.materialize_testresults(spark, spark.createDataFrame(
+        [("a", "tc", t, _har(5), False)], schemas.TESTRESULTS))
+    record = {"id": "a", "testcaseId": "tc", "datetimeRun": "2025-11-27 10:00:00", "har": _har(9)}
+    lines = spark.createDataFrame([("f1", 1, "["), ("f1", 2, json.dumps({**record, "har": _har(7)}) + ","),
+                                   ("f1", 3, json.dumps(record)), ("f1", 4, "]")], schemas.EXPORT_LINES)
+    done = batch.exports_to_statistics(spark, lines, staging, stats_path)
+    assert [(r.testresult_id, r.runtime_milliseconds) for r in done.statistics.collect()] == [("a", 9)]
+
+
 def test_work_paths_are_fresh(spark):
     assert new_work_path(spark, "x") != new_work_path(spark, "x")
     assert F is not None

@@ -32,10 +32,22 @@ def nothing_after_value(text: Column) -> Column:
                       F.lit(False))
 
 
-def strict_from_wrapped(wrapped: Column, nothing_after: Column) -> Column:
-    """``wrapped`` when it holds exactly one value and nothing follows it; else null."""
-    single = (F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-              & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+# JSON's insignificant white space: space, tab, line feed, carriage return.
+JSON_WHITE_SPACE = " \t\n\r"
+
+
+def not_blank(text: Column) -> Column:
+    """True when the text holds something besides JSON white space."""
+    return F.coalesce(F.btrim(text, F.lit(JSON_WHITE_SPACE)) != "", F.lit(False))
+
+
+def strict_from_wrapped(wrapped: Column, nothing_after: Column, text_not_blank: Column) -> Column:
+    """``wrapped`` when it holds exactly one value and nothing follows it; else null.
+
+    A non-blank text that parses as ``[text]`` has an element 0, so only the
+    absence of element 1 is checked; neither check copies the document.
+    """
+    single = text_not_blank & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     return F.when(single & nothing_after, wrapped)
 
 
@@ -45,13 +57,17 @@ def parse_strict(text: Column) -> Column:
     For use in a single expression; ``runlens.operators.har.parsed_results``
     splits the steps so that the parse is evaluated once per row.
     """
-    return strict_from_wrapped(parse_wrapped(text), nothing_after_value(text))
+    return strict_from_wrapped(parse_wrapped(text), nothing_after_value(text), not_blank(text))
+
+
+def is_number_type(schema: Column) -> Column:
+    """True when a ``schema_of_variant`` result names a number type."""
+    return F.coalesce(schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL"), F.lit(False))
 
 
 def is_number(v: Column) -> Column:
     """True when a VARIANT holds a JSON number (false for null, strings, booleans)."""
-    schema = F.schema_of_variant(v)
-    return F.coalesce(schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL"), F.lit(False))
+    return is_number_type(F.schema_of_variant(v))
 
 
 def is_string(v: Column) -> Column:

@@ -70,10 +70,11 @@ def parsed_results(testresults: DataFrame, *keep: str) -> DataFrame:
         spread_for_parsing(testresults.select(*cols, "har")),
         *cols, har.isNull().alias("har_is_null"),
         jsonx.nothing_after_value(har).alias("nothing_after"),
+        jsonx.not_blank(har).alias("not_blank"),
         jsonx.parse_wrapped(har).alias("wrapped"))
     return wrapped.select(
         *keep, "har_is_null",
-        jsonx.strict_from_wrapped(F.col("wrapped"), F.col("nothing_after")).alias("doc"))
+        jsonx.strict_from_wrapped(F.col("wrapped"), F.col("nothing_after"), F.col("not_blank")).alias("doc"))
 
 
 def entries_of(doc: Column) -> Column:
@@ -82,16 +83,42 @@ def entries_of(doc: Column) -> Column:
                       F.array().cast("array<variant>"))
 
 
-def _typed_entry(e: Column) -> Column:
-    """The four fields of an entry that the statistics read, typed once."""
-    time_v = jsonx.sub(e, "$.time")
-    time_ms = jsonx.number_as(time_v, "bigint")
-    return F.struct(
-        parse_entry_start_millis(jsonx.string_value(jsonx.sub(e, "$.startedDateTime"))).alias("start_ms"),
-        jsonx.is_number(time_v).alias("time_is_number"),
-        F.when(F.abs(time_ms) <= _TIME_LIMIT_MS, time_ms).alias("time_ms"),
-        jsonx.number_as(jsonx.sub(e, "$.response.status"), "int").alias("status"),
-    )
+# The three fields of an entry that the statistics read, each kept as a VARIANT.
+_ENTRY_FIELDS = "array<struct<startedDateTime:variant,time:variant,response:variant>>"
+
+
+def _entry_fields(doc: Column) -> Column:
+    """Per entry, its ``startedDateTime``, ``time`` and ``response`` values.
+
+    All entries are read with one cast when every element is an object; a
+    log with any other element takes the element-by-element path, where a
+    non-object gives null fields.
+    """
+    at_once = F.try_variant_get(doc, f"{DOC}.log.entries", _ENTRY_FIELDS)
+    one_by_one = F.transform(entries_of(doc), lambda e: F.struct(
+        jsonx.sub(e, "$.startedDateTime").alias("startedDateTime"),
+        jsonx.sub(e, "$.time").alias("time"), jsonx.sub(e, "$.response").alias("response")))
+    return F.coalesce(at_once, one_by_one)
+
+
+def typed_entries(doc: Column) -> Column:
+    """Entries typed once: start in epoch ms, whether time is a number, time, status.
+
+    Lambdas are evaluated per element without common-subexpression
+    elimination, so each step computes a value once and the next step reads
+    it. A start is read as text whatever its JSON type: no number, boolean
+    or object renders as a valid start.
+    """
+    read = F.transform(_entry_fields(doc), lambda f: F.struct(
+        parse_entry_start_millis(F.try_variant_get(f["startedDateTime"], "$", "string")).alias("start_ms"),
+        F.schema_of_variant(f["time"]).alias("time_type"), f["time"].alias("time"),
+        jsonx.sub(f["response"], "$.status").alias("status_v")))
+    typed = F.transform(read, lambda r: F.struct(
+        r["start_ms"].alias("start_ms"), jsonx.is_number_type(r["time_type"]).alias("time_is_number"),
+        F.when(jsonx.is_number_type(r["time_type"]), F.try_variant_get(r["time"], "$", "bigint")).alias("time_ms"),
+        jsonx.number_as(r["status_v"], "int").alias("status")))
+    return F.transform(typed, lambda x: x.withField(
+        "time_ms", F.when(F.abs(x["time_ms"]) <= _TIME_LIMIT_MS, x["time_ms"])))
 
 
 def _count_class(entries: Column, base: int) -> Column:
@@ -110,7 +137,7 @@ def analyze_results(testresults: DataFrame, carry: tuple[str, ...] = ()) -> Data
     typed = parsed.select(
         *ids, "har_is_null",
         F.col("doc").isNotNull().alias("json_ok"),
-        F.transform(entries_of(F.col("doc")), _typed_entry).alias("entries"))
+        typed_entries(F.col("doc")).alias("entries"))
     ents = F.col("entries")
     first_start = F.array_min(F.transform(ents, lambda e: e.start_ms))
     last_end = F.array_max(F.transform(ents, lambda e: e.start_ms + e.time_ms))

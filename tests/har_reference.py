@@ -113,3 +113,27 @@ def analyze(testresult_id, testcase_id, datetime_run, har):
     if span > INT_MAX or span < -2**31:
         return "overflow", None
     return None, (*counts, span)
+
+
+def entry_rows(testresult_id, har):
+    """har_entries rows of one staged run: (id, position, start_ms, time_ms, status, url)."""
+    try:
+        doc = strict_json(har)
+    except _Invalid:
+        return None
+    rows = []
+    for pos, e in enumerate(entries_of(doc)):
+        if not isinstance(e, dict):
+            rows.append((testresult_id, pos, None, None, None, None))
+            continue
+        t = e.get("time")
+        time_ms = trunc(t) if is_number(t) and -2**31 <= trunc(t) <= INT_MAX else None
+        req = e.get("request")
+        url = req.get("url") if isinstance(req, dict) and isinstance(req.get("url"), str) else None
+        rows.append((testresult_id, pos, start_ms(e.get("startedDateTime")), time_ms, status_of(e), url))
+    return rows
+
+
+def host_of(url):
+    m = re.match(r"^[^:/?#]+://([^/:?#]*)", url or "")
+    return m.group(1).lower() if m and m.group(1) else None

@@ -57,6 +57,26 @@ def shared_dir(spark: SparkSession) -> str:
         "stream checkpoints under that shared folder")
 
 
+# Work folders this process named; only these may be removed again.
+_MADE: set[str] = set()
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder name under the shared folder."""
-    return f"{shared_dir(spark)}/runlens/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/runlens/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def remove_work_path(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder named by ``new_work_path`` in this process.
+
+    Any other path is left alone: inputs, tables passed in and folders from
+    earlier runs are never removed.
+    """
+    if path not in _MADE:
+        return
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    _MADE.discard(path)

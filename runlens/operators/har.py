@@ -121,8 +121,26 @@ def typed_entries(doc: Column) -> Column:
         "time_ms", F.when(F.abs(x["time_ms"]) <= _TIME_LIMIT_MS, x["time_ms"])))
 
 
-def _count_class(entries: Column, base: int) -> Column:
-    return F.size(F.filter(entries, lambda e: (e.status >= base) & (e.status < base + 100)))
+def status_class_filter(entries: Column, base: int) -> Column:
+    """Typed entries whose status lies in ``[base, base + 100)``; no status never matches."""
+    return F.filter(entries, lambda e: (e.status >= base) & (e.status < base + 100))
+
+
+def status_class_count(entries: Column, base: int) -> Column:
+    """How many typed entries have a status in ``[base, base + 100)``; 0 when none."""
+    return F.size(status_class_filter(entries, base))
+
+
+def entry_end_millis(entry: Column) -> Column:
+    """When a typed entry ended: its start plus its (truncated) time, in epoch ms."""
+    return entry.start_ms + entry.time_ms
+
+
+def run_duration(entries: Column) -> Column:
+    """The run's wall-clock span in ms (a BIGINT, -1 without entries): latest end - earliest start."""
+    return F.when(F.size(entries) == 0, F.lit(-1).cast("bigint")).otherwise(
+        F.array_max(F.transform(entries, entry_end_millis))
+        - F.array_min(F.transform(entries, lambda e: e.start_ms)))
 
 
 def analyze_results(testresults: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -140,7 +158,7 @@ def analyze_results(testresults: DataFrame, carry: tuple[str, ...] = ()) -> Data
         typed_entries(F.col("doc")).alias("entries"))
     ents = F.col("entries")
     first_start = F.array_min(F.transform(ents, lambda e: e.start_ms))
-    last_end = F.array_max(F.transform(ents, lambda e: e.start_ms + e.time_ms))
+    last_end = F.array_max(F.transform(ents, entry_end_millis))
     measured = typed.select(
         *ids, "har_is_null", "json_ok",
         F.size(ents).alias("entry_count"),
@@ -150,9 +168,9 @@ def analyze_results(testresults: DataFrame, carry: tuple[str, ...] = ()) -> Data
         last_end.alias("last_end_ms"),
         F.aggregate(ents, F.lit(0).cast("bigint"),
                     lambda acc, e: acc + F.coalesce(e.time_ms, F.lit(0))).alias("sum_time_ms"),
-        _count_class(ents, 200).alias("number_of_200"),
-        _count_class(ents, 400).alias("number_of_400"),
-        _count_class(ents, 500).alias("number_of_500"),
+        status_class_count(ents, 200).alias("number_of_200"),
+        status_class_count(ents, 400).alias("number_of_400"),
+        status_class_count(ents, 500).alias("number_of_500"),
     )
     measured = barrier(measured, *[F.col(c) for c in measured.columns])
     span = F.col("last_end_ms") - F.col("first_start_ms")

@@ -156,3 +156,15 @@ def test_har_is_parsed_once(spark, sf001):
     plan = har.run_statistics(tr)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_public_entry_operators(spark):
+    from runlens.functions import jsonx
+    text = _har([_entry(200, 10, "2017-03-02T06:10:43+01:00"), _entry(404, 15, "2017-03-02T06:10:45.436+01:00"),
+                 _entry("500", 1, "2017-03-02T06:10:44+01:00")])
+    df = spark.createDataFrame([(text,), ('{"log":{"entries":[]}}',)], "har STRING")
+    typed = df.select(har.typed_entries(jsonx.parse_strict(F.col("har"))).alias("e"))
+    got = typed.select(har.run_duration(F.col("e")).alias("d"), har.status_class_count(F.col("e"), 200).alias("c2"),
+                       har.status_class_count(F.col("e"), 400).alias("c4"),
+                       F.size(har.status_class_filter(F.col("e"), 500)).alias("c5")).collect()
+    assert [tuple(r) for r in got] == [(2451, 1, 1, 0), (-1, 0, 0, 0)]

@@ -9,10 +9,6 @@ from runlens.operators import har
 from tests import har_reference as ref
 
 
-def _folders(sf001, odd_dir):
-    return [sf001, odd_dir]
-
-
 @pytest.fixture(scope="module")
 def staged(spark, sf001, data_dir):
     import os

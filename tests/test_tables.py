@@ -5,7 +5,6 @@ import glob
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.operators import har
@@ -132,4 +131,3 @@ def test_a_reimported_result_replaces_the_staged_one(spark):
 
 def test_work_paths_are_fresh(spark):
     assert new_work_path(spark, "x") != new_work_path(spark, "x")
-    assert F is not None

@@ -49,3 +49,23 @@ def test_later_line_wins_and_replaces_staged_result(spark):
                                    schemas.TESTRESULTS)
     after = {r.testresult_id: r.har for r in export.import_result_export(older.unionByName(newer), staged).collect()}
     assert after == {"r1": '{"v":2}', "r2": '{"log":{"entries":[]}}', "r9": "{}"}
+
+
+def test_text_files_keep_line_order_across_splits(spark, tmp_path):
+    # Made-up export files; the second is large enough to be read in several splits.
+    small = ["[", _record(id="s1") + ",", _record(id="s2"), "]"]
+    big = ["["] + [_record(id=f"b{i:05d}", output="x" * 200) + "," for i in range(3000)] + ["]"]
+    (tmp_path / "exports-20251130T010000Z.json").write_text("\n".join(small) + "\n")
+    (tmp_path / "exports-20251130T020000Z.json").write_text("\n".join(big) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = export.read_export_text(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.file_name.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
+    for name, expected in (("exports-20251130T010000Z.json", small), ("exports-20251130T020000Z.json", big)):
+        got = sorted(by_file[name])
+        assert [line for _, line in got] == expected
+        assert len({n for n, _ in got}) == len(got)

@@ -3,7 +3,9 @@
 Each HAR is parsed exactly once, as a strict JSON VARIANT. The parse sits in
 a one-element ``explode`` so that Catalyst cannot copy it into pushed-down
 filters; everything after it reads typed fields of the parsed entries.
-There is no shuffle and no Python code between the scan and the output.
+No Python code runs on rows, and no shuffle happens between the scan and
+the output, except to spread a coarse input over the cores (see
+``spread_for_parsing``).
 
 A run's statistics:
 

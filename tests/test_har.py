@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.operators import har
-from tests import har_reference
+from tests import har_by_hand
 
 RUN = dt.datetime(2015, 1, 2, 23, 59, 59, tzinfo=dt.timezone.utc)
 
@@ -130,7 +130,7 @@ def _cross_check(spark, folder):
     tr = spark.read.schema(schemas.TESTRESULTS).parquet(f"{folder}/testresults.parquet")
     expected_rows, expected_rejects = {}, {}
     for r in tr.collect():
-        reason, stats = har_reference.analyze(r.testresult_id, r.testcase_id, r.datetime_run, r.har)
+        reason, stats = har_by_hand.analyze(r.testresult_id, r.testcase_id, r.datetime_run, r.har)
         if reason is None:
             expected_rows[r.testresult_id] = stats
         else:

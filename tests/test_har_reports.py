@@ -6,7 +6,7 @@ import pytest
 
 from runlens import schemas
 from runlens.operators import har
-from tests import har_reference as ref
+from tests import har_by_hand as ref
 
 
 @pytest.fixture(scope="module")

@@ -355,3 +355,14 @@ FROM u JOIN known k ON upper(k.testcase_id) = u.norm
 WHERE u.norm <> ''
 GROUP BY u.request_id, u.testcase_id
 """
+
+STATISTICS_JSON_ROWS_SQL = """
+SELECT testcase_id, day_bucket, testresult_datetime_run,
+       '{"testresultId":' || COALESCE(CAST(to_json(testresult_id) AS VARCHAR), 'null')
+       || ',"testresultDatetimeRun":"' || strftime(timezone('UTC', testresult_datetime_run), '%Y-%m-%d %H:%M:%S')
+       || '+0000","runtimeMilliseconds":' || CAST(COALESCE(runtime_milliseconds, 0) AS VARCHAR)
+       || ',"numberOf200":' || CAST(COALESCE(number_of_200, 0) AS VARCHAR)
+       || ',"numberOf400":' || CAST(COALESCE(number_of_400, 0) AS VARCHAR)
+       || ',"numberOf500":' || CAST(COALESCE(number_of_500, 0) AS VARCHAR) || '}' AS json
+FROM statistics
+"""

@@ -29,6 +29,7 @@ CASES = {
     "statistics_lookup": lookup.STATISTICS_LOOKUP_SQL,
     "statistics_bucket_scan": lookup.STATISTICS_BUCKET_SCAN_SQL,
     "lookup_near_misses": lookup.LOOKUP_NEAR_MISSES_SQL,
+    "statistics_json_rows": lookup.STATISTICS_JSON_ROWS_SQL,
     "staged_backlog_by_testcase": exports.STAGED_BACKLOG_BY_TESTCASE_SQL,
     "count_staged_results": exports.COUNT_STAGED_RESULTS_SQL,
     "rebucket_conflicts": maintenance.REBUCKET_CONFLICTS_SQL,

@@ -131,3 +131,17 @@ def test_a_reimported_result_replaces_the_staged_one(spark):
 
 def test_work_paths_are_fresh(spark):
     assert new_work_path(spark, "x") != new_work_path(spark, "x")
+
+
+def test_only_own_work_folders_are_removed(spark, tmp_path):
+    from runlens.session import remove_work_path
+    foreign = tmp_path / "kept"
+    foreign.mkdir()
+    (foreign / "file.txt").write_text("stays")
+    remove_work_path(spark, str(foreign))
+    assert (foreign / "file.txt").read_text() == "stays"
+    own = new_work_path(spark, "scratch")
+    spark.range(3).write.parquet(own)
+    remove_work_path(spark, own)
+    assert spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own).getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration()).exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)) is False

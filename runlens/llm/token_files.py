@@ -11,6 +11,7 @@ says where each document's ids are.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import struct
@@ -18,6 +19,7 @@ import uuid
 import zlib
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 import xxhash
@@ -32,7 +34,9 @@ from runlens.session import new_work_path
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES = 1 << 20
 # Words whose ids a task keeps at hand.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+# A sign that never joins with the words around it.
+BORDER = "\x01"
 PLACES = "doc_id bigint, file string, frame int, offset bigint, n_tokens bigint"
 
 
@@ -48,20 +52,33 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        (self.border,) = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text, packed; a null text has none."""
         split = [(text or b"").split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        if len(self.known) > CACHED_WORDS:  # keep the frequent ones
+            self.known = {w: self.known[w] for w in set(itertools.chain.from_iterable(split)) if w in self.known}
         new = list(set(itertools.chain.from_iterable(split)).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(part, found, strict=True))
+        plain = [w for w in new if BORDER.encode() not in w]
+        for at in range(0, len(plain), 500):  # many words in one go, with a border sign between them
+            part = plain[at:at + 500]
+            (found,) = self.tokenizer.encode_batch_fast([f" {BORDER} ".join([w.decode() for w in part])], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            cuts, packed = (4 * np.flatnonzero(ids == self.border)).tolist(), ids.tobytes()
+            self.known.update(zip(part, [packed[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(packed)], strict=True)],
+                                  strict=True))
+        for word in set(new).difference(plain):
+            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
 def seek_table(entries: list[tuple[int, int, int]]) -> bytes:
     """The closing frame: one (compressed size, plain size, checksum) for each frame before it."""
     body = b"".join(struct.pack("<III", *e) for e in entries) + struct.pack("<IBI", len(entries), 0x80, SEEKABLE)
@@ -85,7 +102,7 @@ def read_seek_table(file) -> list[tuple[int, int, int, int]]:
 
 def _write(batches, folder: str, tokenizer: str, end_id: int):
     """Write this partition's documents as one file; yield where each one is."""
-    words, end = WordTokenizer(tokenizer), struct.pack("<I", end_id)
+    words, end = word_tokenizer(tokenizer), struct.pack("<I", end_id)
     name = f"tokens-{TaskContext.get().partitionId():06d}.zst"
     store, root = pa.fs.FileSystem.from_uri(folder)
     draft = f"{root}/.{name}.{uuid.uuid4().hex}"  # a repeated task replaces the file in one step

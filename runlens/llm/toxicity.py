@@ -31,10 +31,14 @@ TOXIC = 0.7
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i",
          "|": "il", "+": "t", "*": "aeiou"}
 SIGN_COST, DROP_COST, REPEAT_COST = 1.0, 9.0, 2.0
-_SIGN = re.escape("".join(SIGNS))
-# Words with signs between or before letters, letters three times in a row, and letters spelled out one by one.
-HIDDEN = re.compile(rf"[^\W\d_]+[{_SIGN}._-]*[{_SIGN}][{_SIGN}._-]*[^\W\d_]\w*|(?<!\w)[{_SIGN}]+[^\W\d_][\w{_SIGN}]*"
-                    r"|(?<!\w)[^\W\d_]*([^\W\d_])\1\1[^\W_]*|(?<!\S)[^\W\d_](?:[ ._*-][^\W\d_]){3,}(?!\S)")
+_DECORATION = "!*+|$@#&%.,;:?"
+_SPELLED = re.compile(rb"[a-z](?:[ ._*-][a-z]){3,}(?![^ \t\n\v\f\r.,;:!?])")
+_SIGN = np.zeros(256, bool)
+_SIGN[list("".join(SIGNS).encode())] = True
+_GAP = np.zeros(256, bool)
+_GAP[list(b" ._*-")] = True
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, *range(9, 14)]] = True
 
 # Letters of the language model: 0 is a border, 1 to 26 a to z, 27 any other letter.
 _LETTER = np.zeros(256, np.int64)
@@ -92,10 +96,33 @@ def restore(written_as: str, model: np.ndarray) -> str:
     return min((cost - model[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
 
 
+def hidden_words(text: bytes) -> set[str]:
+    """Words of a lower-case text that may hide others: with signs for letters, a letter
+    three times in a row, or four or more letters spelled out one by one."""
+    x = np.frombuffer(b" " + text + b" " * 7, np.uint8)
+    letter, space = (x >= 97) & (x <= 122), _SPACE[x]
+    tripled = np.flatnonzero((x[:-2] == x[1:-1]) & (x[1:-1] == x[2:]) & letter[2:])
+    found, last = set(), 0
+    for at in np.union1d(np.flatnonzero(_SIGN[x]), tripled).tolist():
+        if at >= last:  # else in the word just seen
+            start = max(text.rfind(c, 0, at - 1) for c in (b" ", b"\n", b"\t")) + 1
+            ends = [e for c in (b" ", b"\n", b"\t") if (e := text.find(c, at - 1)) >= 0]
+            end = min(ends, default=len(text))
+            last = end + 1
+            word = text[start:end].decode().rstrip(_DECORATION)
+            if not word.isalpha() and any(map(str.isalpha, word)) or re.search(r"([a-z])\1\1", word):
+                found.add(word)
+    gap = _GAP[x]
+    spelled = space[:-7] & letter[1:-6] & gap[2:-5] & letter[3:-4] & gap[4:-3] & letter[5:-2] & gap[6:-1] & letter[7:]
+    found.update(m[0].decode() for at in np.flatnonzero(spelled).tolist() if (m := _SPELLED.match(text, at)))
+    return found
+
+
 def beginnings(text: str | None, known) -> np.ndarray:
-    """Distinct hashes of the beginnings of a text's words, hidden ones restored through ``known``."""
-    text = HIDDEN.sub(lambda m: f"{m[0]} {known(m[0])}", (text or "").lower())
-    data = np.frombuffer(b" " + text.encode().translate(_BLANK) + b" ", np.uint8)
+    """Distinct hashes of the beginnings of a text's words and of the words restored through ``known``."""
+    text = (text or "").lower().encode()
+    text = b" ".join([text, *(known(word).encode() for word in hidden_words(text))])
+    data = np.frombuffer(text.translate(_BLANK), np.uint8)
     parts, size = [], 1 << 18
     for at in range(0, len(data), size):  # a word cut at a block's end counts as two
         block = data[at:at + size]

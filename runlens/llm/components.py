@@ -16,8 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     the smallest node it sees; no group of links is gathered in memory, and
     the rounds grow with the logarithm of the longest chain.
     """
-    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-             .distinct())
+    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(),
+                    "components")
     seen = None
     while True:
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(

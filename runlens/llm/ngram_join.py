@@ -6,11 +6,11 @@ bound k. Every element belongs to one of about k/2 parts, by its hash, so in at
 least one part two such sets differ in at most one element; that part is cut
 in three again, and two of the three thirds must then be equal. A set therefore
 gets one signature per part and pair of thirds, and similar sets share one
-for certain. Pairs that share a signature are verified on their whole sets.
+for certain. What shares a signature is then compared as a whole.
 
-Copies of one set are one class from the start. In a group of sets that share
-a signature, members are first held against one of them, then, if they are
-still apart, pair by pair; sets already connected are not compared again.
+Copies of one set are one class from the start. Sets that share signatures are gathered in
+groups around centres, and a group's sets are compared in blocks: the sets of a large group of near
+copies travel a few times each, never once per pair.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from runlens.llm.words import mix, ngrams, word_hashes
 
 # Size bands grow by this factor; sets near a border also join across it.
 BAND = 1.5
+# Similarity to a centre from which on a set needs no other one; elements in a block of sets.
+CLOSE, BLOCK = 0.5, 200_000
 
 
 def shingle_set(text: bytes | None, n: int) -> np.ndarray:
@@ -119,13 +121,62 @@ def _set_rows(batches, n: int):
             yield pa.RecordBatch.from_arrays([pa.array(map(_set_key, sets), pa.int64()), items], ["set_key", "items"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    a = sets.select(F.col("set_key").alias("a"), F.col("items").alias("items_a"))
-    b = sets.select(F.col("set_key").alias("b"), F.col("items").alias("items_b"))
-    both = F.size(F.array_intersect("items_a", "items_b"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where(100 * both >= percent * (F.size("items_a") + F.size("items_b") - both)).select("a", "b"))
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The sizes of all intersections, from a matrix of sets and their elements taken in slices."""
+    _, slots = np.unique(np.concatenate(sets), return_inverse=True)
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(slots, kind="stable")
+    slots, rows = slots[order], rows[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(slots[-1]) + 1, 4096):
+        a, b = np.searchsorted(slots, (first, first + 4096))
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[rows[a:b], slots[a:b] - first] = 1
+        out += part @ part.T
+    return out
+
+
+def _block_links(batches, percent: int):
+    """Links between the sets of two blocks: enough of them to connect all that are connected."""
+    for batch in batches:
+        found = []
+        for members in batch.column("members"):
+            keys = members.values.field("set_key").to_numpy()
+            items = members.values.field("items")
+            sets = np.split(items.flatten().to_numpy(), np.cumsum(items.value_lengths().to_numpy())[:-1])
+            sizes, both = np.array([len(x) for x in sets]), overlaps(sets)
+            linked = 100 * both >= percent * (sizes[:, None] + sizes[None] - both)
+            new = np.ones(len(sets), bool)
+            for start in range(len(sets)):
+                todo = [start] if new[start] else []
+                new[start] = False
+                while todo:
+                    at = todo.pop()
+                    reached = np.flatnonzero(linked[at] & new)
+                    new[reached] = False
+                    todo += reached.tolist()
+                    found += [(keys[at], keys[i]) for i in reached]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def candidate_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, component``: groups outside which no two sets that share a signature can be similar.
+
+    Of the sets with one signature, the first is the centre. One that is not even half similar to it is also
+    paired with the others of that kind. One that is nearly so stays with the centre too: by the triangle
+    inequality of the Jaccard distance, what is similar to a close member is not far from the centre.
+    """
+    centre = F.expr("first(set_key) OVER (PARTITION BY sig ORDER BY xxhash64(set_key), set_key)")
+    starred = shared.select("sig", F.col("set_key").alias("b"), centre.alias("a")).where("a <> b")
+    a = sets.select(F.col("set_key").alias("a"), F.col("items").alias("of_a"))
+    b = sets.select(F.col("set_key").alias("b"), F.col("items").alias("of_b"))
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    near = written(starred.select("a", "b").distinct().join(a, "a").join(b, "b").withColumn("both", both)
+                   .select("a", "b", (F.col("both") / (F.size("of_a") + F.size("of_b") - F.col("both"))).alias("similarity")), "stars")
+    apart = starred.join(near.where(f"similarity < {CLOSE}"), ["a", "b"]).select("sig", "b")
+    others = apart.join(apart.withColumnRenamed("b", "a"), "sig").where("a < b").select("a", "b").distinct()
+    return components(near.where(f"similarity >= {CLOSE - 0.2}").select("a", "b").unionByName(others))
 
 
 def similar_sets(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -154,27 +205,13 @@ def similar_sets(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     sets = written(texts.join(wanted, "doc_id").mapInArrow(partial(_set_rows, n=n), "set_key bigint, items array<bigint>")
                    .dropDuplicates(["set_key"]), "sets")
 
-    links, groups, turn = None, None, 0
-    placed = shared.withColumn("component", F.col("set_key"))
-    while turn < 3:
-        apart = placed.join(placed.groupBy("sig").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                            .where("lo < hi"), "sig").drop("lo", "hi")
-        if turn < 2:  # hold a group's members against one of them, another one each turn
-            first = F.expr("first(struct(set_key, component)) OVER "
-                           f"(PARTITION BY sig ORDER BY xxhash64(set_key, {turn}), set_key)")
-            pairs = apart.select(F.col("set_key").alias("b"), "component", first.alias("f")).where("f.component <> component")
-            pairs = pairs.select(F.col("f.set_key").alias("a"), "b")
-        else:
-            other = apart.select("sig", F.col("set_key").alias("a"), F.col("component").alias("of_a"))
-            pairs = other.join(apart, "sig").where("of_a < component").select("a", F.col("set_key").alias("b"))
-        found = written(_verified(pairs.distinct(), sets, percent), "links")
-        turn += 1
-        if links is not None and found.isEmpty():
-            continue
-        links = found if links is None else found.unionByName(links)
-        groups = components(links)
-        placed = written(shared.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-                         .withColumn("component", F.coalesce("component", "set_key")), "placed")
+    members = candidate_groups(shared, sets).withColumnRenamed("node", "set_key").join(sets, "set_key")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.size("items")) / BLOCK).alias("blocks"))
+    pairs = (members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .groupBy("component", F.least("block", "other"), F.greatest("block", "other"))
+             .agg(F.collect_list(F.struct("set_key", "items")).alias("members")))
+    groups = components(pairs.select("members").mapInArrow(partial(_block_links, percent=percent), "a bigint, b bigint"))
 
     classes = profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     joined = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(

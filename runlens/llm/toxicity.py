@@ -123,7 +123,7 @@ def beginnings(text: str | None, known) -> np.ndarray:
     text = (text or "").lower().encode()
     text = b" ".join([text, *(known(word).encode() for word in hidden_words(text))])
     data = np.frombuffer(text.translate(_BLANK), np.uint8)
-    parts, size = [], 1 << 18
+    parts, size = [np.zeros(0, np.uint64)], 1 << 18
     for at in range(0, len(data), size):  # a word cut at a block's end counts as two
         block = data[at:at + size]
         gap = block == 32

@@ -1,6 +1,6 @@
 """Strict JSON parsing and typed extraction from VARIANT values.
 
-Spark's ``try_parse_json`` rejects repeated keys, bad escapes and truncated
+Spark's JSON parser rejects repeated keys, bad escapes and truncated
 text, but it stops after the first value and ignores whatever follows. The
 strict parse therefore wraps the text: ``[text]`` must hold exactly one
 element, and ``[text,1]`` must be an array of exactly two elements, which
@@ -21,9 +21,14 @@ DOC = "$[0]"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+# Strings of any length; by default the parser refuses those over 20 million characters.
+ANY_LENGTH = {"maxStringLen": "2147483647"}
+_STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_wrapped(text: Column) -> Column:
     """The VARIANT of ``[text]``; null when that is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", _STRICT)
 
 
 def nothing_after_value(text: Column) -> Column:

@@ -32,9 +32,6 @@ from runlens.functions.times import day_bucket, parse_entry_start_millis
 
 INT_MAX = 2_147_483_647
 INT_MIN = -2_147_483_648
-# Entry times beyond this many milliseconds (about 285 years) are treated as
-# an overflow of the run's duration rather than added to epoch milliseconds.
-_TIME_LIMIT_MS = 9_000_000_000_000_000
 
 STATUS_BASES = [100, 200, 300, 400, 500]
 
@@ -120,7 +117,7 @@ def typed_entries(doc: Column) -> Column:
         F.when(jsonx.is_number_type(r["time_type"]), F.try_variant_get(r["time"], "$", "bigint")).alias("time_ms"),
         jsonx.number_as(r["status_v"], "int").alias("status")))
     return F.transform(typed, lambda x: x.withField(
-        "time_ms", F.when(F.abs(x["time_ms"]) <= _TIME_LIMIT_MS, x["time_ms"])))
+        "time_ms", F.when(F.try_add(F.coalesce(x["start_ms"], F.lit(0)), x["time_ms"]).isNotNull(), x["time_ms"])))
 
 
 def status_class_filter(entries: Column, base: int) -> Column:
@@ -145,7 +142,7 @@ def run_duration(entries: Column) -> Column:
         - F.array_min(F.transform(entries, lambda e: e.start_ms)))
 
 
-def analyze_results(testresults: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def measure_runs(testresults: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every staged run with its measures and, for runs that give no row, the reason.
 
     Columns: testresult_id, testcase_id, datetime_run, the ``carry`` columns,
@@ -192,9 +189,9 @@ def analyze_results(testresults: DataFrame, carry: tuple[str, ...] = ()) -> Data
         .alias("runtime_milliseconds"))
 
 
-def to_statistics_rows(analyzed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted runs of ``analyze_results`` in the statistics table's layout (plus ``carry``)."""
-    return analyzed.where(F.col("reason").isNull()).select(
+def to_statistics_rows(measured: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted runs of ``measure_runs`` in the statistics table's layout (plus ``carry``)."""
+    return measured.where(F.col("reason").isNull()).select(
         *carry, "testcase_id",
         day_bucket("datetime_run").alias("day_bucket"),
         F.col("datetime_run").alias("testresult_datetime_run"),
@@ -204,18 +201,18 @@ def to_statistics_rows(analyzed: DataFrame, carry: tuple[str, ...] = ()) -> Data
 
 def run_statistics(testresults: DataFrame) -> DataFrame:
     """One statistics row per staged run whose HAR can be analysed (the flagship operator)."""
-    return to_statistics_rows(analyze_results(testresults))
+    return to_statistics_rows(measure_runs(testresults))
 
 
 def rejected_results(testresults: DataFrame) -> DataFrame:
     """Staged runs that give no statistics row, with the first reason that applies."""
-    return (analyze_results(testresults).where(F.col("reason").isNotNull())
+    return (measure_runs(testresults).where(F.col("reason").isNotNull())
             .select("testresult_id", "reason"))
 
 
 def run_time_sum_vs_span(testresults: DataFrame) -> DataFrame:
     """Summed request time next to the run's span, and their ratio (request overlap)."""
-    a = analyze_results(testresults).where(F.col("reason").isNull() & (F.col("entry_count") > 0))
+    a = measure_runs(testresults).where(F.col("reason").isNull() & (F.col("entry_count") > 0))
     rt = F.col("runtime_milliseconds")
     return a.select(
         "testresult_id", F.col("entry_count").cast("int").alias("entry_count"),
@@ -225,7 +222,7 @@ def run_time_sum_vs_span(testresults: DataFrame) -> DataFrame:
 
 def run_duration_bounds(testresults: DataFrame) -> DataFrame:
     """When each run's first request started and its last one ended, next to its span."""
-    a = analyze_results(testresults).where(
+    a = measure_runs(testresults).where(
         F.col("reason").isNull() & (F.col("runtime_milliseconds") >= 0))
     return a.select(
         "testresult_id",

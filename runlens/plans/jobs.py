@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import schemas
+from runlens.functions.jsonx import ANY_LENGTH
 from runlens.functions.times import instant
 from runlens.operators import exports, har, health, lookup, maintenance
 from runlens.plans import batch
@@ -115,7 +116,7 @@ def har_parse_rate_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     megabytes = results.select((F.sum(F.octet_length("har")) / 1e6).alias("mb")).first()["mb"] or 0.0
     cores = spark.sparkContext.defaultParallelism
     start = time.perf_counter()
-    har.analyze_results(results).write.format("noop").mode("overwrite").save()
+    har.measure_runs(results).write.format("noop").mode("overwrite").save()
     seconds = time.perf_counter() - start
     rows = results.count()
     measured = [(rows, float(megabytes), cores, seconds, megabytes / seconds / cores if seconds else None)]
@@ -244,7 +245,7 @@ def export_statistics_json(spark: SparkSession, tables_dir: str, now: str | None
     docs = lookup.export_statistics_json(_stats(spark, tables_dir), _requests(spark, tables_dir), _now(now))
     path = batch.new_work_path(spark, "lookup-documents")
     lookup.write_json_documents(docs, path)
-    return spark.read.schema("request_id BIGINT, status INT, body STRING").json(path)
+    return spark.read.schema("request_id BIGINT, status INT, body STRING").options(**ANY_LENGTH).json(path)
 
 
 def lookup_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:

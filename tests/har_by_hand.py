@@ -85,7 +85,7 @@ def status_of(e):
     return None
 
 
-def analyze(testresult_id, testcase_id, datetime_run, har):
+def measure(testresult_id, testcase_id, datetime_run, har):
     """(reason, stats) where stats = (n200, n400, n500, runtime) for accepted runs."""
     if testresult_id is None or testcase_id is None or datetime_run is None or har is None:
         return "missing_field", None

@@ -1,4 +1,4 @@
-"""HAR analysis: golden runs, edge cases, strict JSON, and a plain-Python cross-check."""
+"""HAR analysis: worked-out runs, edge cases, strict JSON, and a plain-Python cross-check."""
 
 import datetime as dt
 import json
@@ -10,7 +10,7 @@ from runlens import schemas
 from runlens.operators import har
 from tests import har_by_hand
 
-RUN = dt.datetime(2015, 1, 2, 23, 59, 59, tzinfo=dt.timezone.utc)
+RUN = dt.datetime(2022, 5, 9, 21, 15, 40, tzinfo=dt.timezone.utc)
 
 
 def _har(entries):
@@ -30,21 +30,24 @@ def _stats(spark, rows):
     return {r["testresult_id"]: r for r in out}
 
 
-def test_golden_runs(spark):
+def test_runs_worked_out_by_hand(spark):
+    night = dt.datetime(2021, 7, 31, 23, 30, tzinfo=dt.timezone.utc)
     rows = [
-        ("testresultId1", "testcaseId1", RUN, _har([
-            _entry(200, 10, "2017-03-02T06:10:43+01:00"), _entry(400, 15, "2017-03-02T06:10:45.436+01:00")])),
-        ("testresultId2", "testcaseId1", dt.datetime(2015, 11, 18, tzinfo=dt.timezone.utc), _har([
-            _entry(400, 2000, "2017-03-02T06:10:43.436+01:00"), _entry(400, 4, "2017-03-02T06:10:44.436+01:00")])),
-        ("testresultId3", "testcaseId1", RUN, _har([
-            _entry("foo", 10, "2017-03-02T06:10:43.436+01:00"), _entry(400, 15, "2017-03-02T06:10:45.436+01:00")])),
+        ("a", "shop", night, _har([_entry(204, 120, "2021-08-01T01:30:02.500+02:00"), _entry(503, 30, "2021-08-01T01:30:01+02:00"),
+                                   _entry(301, 1, "2021-07-31T23:30:01.100Z")])),
+        ("b", "shop", RUN, _har([_entry(404, 900, "2021-08-01T00:00:00Z"), _entry("404", 5, "2021-08-01T00:00:00.700Z")])),
+        ("c", "shop", RUN, _har([_entry(200, -9_100_000_000_000_000, "2021-08-01T00:00:00Z"), _entry(200, 7, "2021-08-01T00:00:00Z")])),
     ]
-    got = _stats(spark, rows)
-    r1, r2, r3 = got["testresultId1"], got["testresultId2"], got["testresultId3"]
-    assert (r1.day_bucket, r1.runtime_milliseconds, r1.number_of_200, r1.number_of_400, r1.number_of_500) == \
-        ("2015-01-02", 2451, 1, 1, 0)
-    assert (r2.day_bucket, r2.runtime_milliseconds, r2.number_of_200, r2.number_of_400) == ("2015-11-18", 2000, 0, 2)
-    assert (r3.runtime_milliseconds, r3.number_of_200, r3.number_of_400) == (2015, 0, 1)
+    got = {k: (r.day_bucket, r.runtime_milliseconds, r.number_of_200, r.number_of_400, r.number_of_500)
+           for k, r in _stats(spark, rows).items()}
+    assert got == {"a": ("2021-07-31", 1620, 1, 0, 1), "b": ("2022-05-09", 900, 0, 1, 0), "c": ("2022-05-09", 7, 2, 0, 0)}
+
+
+def test_strings_of_any_length(spark):
+    text = _har([{**_entry(200, 5, "2021-08-01T00:00:00Z"), "body": "x"}])
+    rows = _results(spark, [("long", "shop", RUN, text)]).withColumn(
+        "har", F.replace("har", F.lit('"x"'), F.concat(F.lit('"'), F.repeat(F.lit("y"), 21_000_000), F.lit('"'))))
+    assert har.run_statistics(rows).select("runtime_milliseconds", "number_of_200").collect() == [(5, 1)]
 
 
 @pytest.mark.parametrize("text", [_har([]), "{}", "[]", "null", ' {"log": {"entries": {"a": 1}}} '])
@@ -130,7 +133,7 @@ def _cross_check(spark, folder):
     tr = spark.read.schema(schemas.TESTRESULTS).parquet(f"{folder}/testresults.parquet")
     expected_rows, expected_rejects = {}, {}
     for r in tr.collect():
-        reason, stats = har_by_hand.analyze(r.testresult_id, r.testcase_id, r.datetime_run, r.har)
+        reason, stats = har_by_hand.measure(r.testresult_id, r.testcase_id, r.datetime_run, r.har)
         if reason is None:
             expected_rows[r.testresult_id] = stats
         else:
@@ -154,7 +157,7 @@ def test_matches_plain_python_on_odd_rows(spark, odd_dir):
 def test_har_is_parsed_once(spark, sf001):
     tr = spark.read.schema(schemas.TESTRESULTS).parquet(f"{sf001}/testresults.parquet")
     plan = har.run_statistics(tr)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("maxStringLen") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 

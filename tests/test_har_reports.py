@@ -100,7 +100,7 @@ def test_sum_vs_span_and_bounds(spark, staged):
     for tr, rows, expected in staged:
         want_sum, want_bounds = {}, {}
         for r in rows:
-            reason, stats = ref.analyze(r.testresult_id, r.testcase_id, r.datetime_run, r.har)
+            reason, stats = ref.measure(r.testresult_id, r.testcase_id, r.datetime_run, r.har)
             if reason is not None or r.testresult_id not in expected:
                 continue
             es = expected[r.testresult_id][1]

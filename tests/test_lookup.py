@@ -15,23 +15,23 @@ UTC = dt.timezone.utc
 
 
 def _seed(spark, extra=()):
-    runs = [("testcase1", dt.datetime(2024, 1, 1, 1, 32, 12, tzinfo=UTC), "testresult1a", 111),
-            ("testcase1", dt.datetime(2024, 1, 1, 2, 32, 12, tzinfo=UTC), "testresult1b", 111),
-            ("testcase1", dt.datetime(2024, 1, 2, 1, 32, 12, tzinfo=UTC), "testresult2", 222),
-            ("testcase1", dt.datetime(2024, 1, 3, 1, 32, 12, tzinfo=UTC), "testresult3", 333),
-            ("testcase2", dt.datetime(2024, 1, 1, 1, 32, 12, tzinfo=UTC), "testresult3", 333), *extra]
-    rows = [(tc, ts.astimezone(UTC).strftime("%Y-%m-%d"), ts, rid, 123, 456, 789, rt) for tc, ts, rid, rt in runs]
+    runs = [("checkout", dt.datetime(2024, 1, 1, 4, 17, 8, tzinfo=UTC), "run-a", 840),
+            ("checkout", dt.datetime(2024, 1, 1, 5, 17, 8, tzinfo=UTC), "run-b", 840),
+            ("checkout", dt.datetime(2024, 1, 2, 4, 17, 8, tzinfo=UTC), "run-c", 910),
+            ("checkout", dt.datetime(2024, 1, 3, 4, 17, 8, tzinfo=UTC), "run-d", 1270),
+            ("search", dt.datetime(2024, 1, 1, 4, 17, 8, tzinfo=UTC), "run-d", 1270), *extra]
+    rows = [(tc, ts.astimezone(UTC).strftime("%Y-%m-%d"), ts, rid, 31, 7, 2, rt) for tc, ts, rid, rt in runs]
     return spark.createDataFrame(rows, schemas.STATISTICS)
 
 
 @pytest.mark.parametrize("testcase,min_dt,expected", [
-    ("testcase1", None, ["testresult3", "testresult2", "testresult1b", "testresult1a"]),
-    ("testcase1", "2024-01-01 01:32:12+0000", ["testresult3", "testresult2", "testresult1b", "testresult1a"]),
-    ("testcase1", "2024-01-01 01:32:13+0000", ["testresult3", "testresult2", "testresult1b"]),
-    ("testcase1", "2024-01-03 01:32:13+0000", []),
+    ("checkout", None, ["run-d", "run-c", "run-b", "run-a"]),
+    ("checkout", "2024-01-01 04:17:08+0000", ["run-d", "run-c", "run-b", "run-a"]),
+    ("checkout", "2024-01-01 04:17:09+0000", ["run-d", "run-c", "run-b"]),
+    ("checkout", "2024-01-03 04:17:09+0000", []),
     ("unknown", None, []),
-    ("testcase1", "2024-01-02 07:32:12+0600", ["testresult3", "testresult2"]),
-    ("testcase1", "2024-01-11 00:00:00+0000", []),
+    ("checkout", "2024-01-02 10:17:08+0600", ["run-d", "run-c"]),
+    ("checkout", "2024-01-11 00:00:00+0000", []),
 ])
 def test_seeded_lookups(spark, testcase, min_dt, expected):
     got = lookup.statistics_lookup(_seed(spark), testcase, min_dt, now()).orderBy("position").collect()
@@ -39,21 +39,21 @@ def test_seeded_lookups(spark, testcase, min_dt, expected):
     assert [r.position for r in got] == list(range(1, len(expected) + 1))
 
 
-@pytest.mark.parametrize("bad", ["foo", "", "2024-01-01T01:32:12+0000", "2024-01-01 01:32:12+01:00",
-                                 "2024-01-01 01:32:12", "2024-02-30 01:32:12+0000"])
+@pytest.mark.parametrize("bad", ["foo", "", "2024-01-01T04:17:08+0000", "2024-01-01 04:17:08+01:00",
+                                 "2024-01-01 04:17:08", "2024-02-30 04:17:08+0000"])
 def test_invalid_bound_is_an_error_quoting_the_input(spark, bad):
     with pytest.raises(ValueError) as err:
-        lookup.statistics_lookup(_seed(spark), "testcase1", bad, now())
+        lookup.statistics_lookup(_seed(spark), "checkout", bad, now())
     assert str(err.value) == (f"Invalid minTestresultDatetimeRun format. You provided '{bad}', "
                               "use yyyy-MM-dd HH:mm:ssZ (e.g. 2016-01-02 03:04:05+0600)")
-    body = lookup.statistics_lookup_json(_seed(spark), "testcase1", bad, now()).first()
+    body = lookup.statistics_lookup_json(_seed(spark), "checkout", bad, now()).first()
     assert body.status == 400 and json.loads(body.body) == {"message": str(err.value)}
 
 
 def test_thirty_day_limit_is_an_instant(spark):
-    inside = ("testcase3", dt.datetime(2023, 12, 11, 0, 0, 0, tzinfo=UTC), "inside", 1)
-    outside = ("testcase3", dt.datetime(2023, 12, 10, 23, 59, 59, tzinfo=UTC), "outside", 1)
-    got = lookup.statistics_lookup(_seed(spark, [inside, outside]), "testcase3", None, now()).collect()
+    inside = ("login", dt.datetime(2023, 12, 11, 0, 0, 0, tzinfo=UTC), "inside", 1)
+    outside = ("login", dt.datetime(2023, 12, 10, 23, 59, 59, tzinfo=UTC), "outside", 1)
+    got = lookup.statistics_lookup(_seed(spark, [inside, outside]), "login", None, now()).collect()
     assert [r.testresult_id for r in got] == ["inside"]
 
 
@@ -65,31 +65,31 @@ def test_later_today_is_found_and_tomorrow_is_not(spark):
 
 
 def test_json_body_keys_and_format(spark):
-    ts = dt.datetime.fromtimestamp(1456006032001 / 1000, UTC)
-    stats = spark.createDataFrame([("tc", "2016-02-20", ts, "mocked-testcase1-1", 123, 456, 789, 987)],
+    ts = dt.datetime(2021, 3, 4, 5, 6, 7, 1000, UTC)
+    stats = spark.createDataFrame([("tc", "2021-03-04", ts, "run-e", 31, 7, 2, 987)],
                                   schemas.STATISTICS)
     row = lookup.statistics_json_rows(stats).first()
-    assert row.json == ('{"testresultId":"mocked-testcase1-1","testresultDatetimeRun":"2016-02-20 22:07:12+0000",'
-                        '"runtimeMilliseconds":987,"numberOf200":123,"numberOf400":456,"numberOf500":789}')
-    nulls = spark.createDataFrame([("tc", "2016-02-20", ts, None, None, None, None, None)], schemas.STATISTICS)
+    assert row.json == ('{"testresultId":"run-e","testresultDatetimeRun":"2021-03-04 05:06:07+0000",'
+                        '"runtimeMilliseconds":987,"numberOf200":31,"numberOf400":7,"numberOf500":2}')
+    nulls = spark.createDataFrame([("tc", "2021-03-04", ts, None, None, None, None, None)], schemas.STATISTICS)
     assert lookup.statistics_json_rows(nulls).first().json == (
-        '{"testresultId":null,"testresultDatetimeRun":"2016-02-20 22:07:12+0000",'
+        '{"testresultId":null,"testresultDatetimeRun":"2021-03-04 05:06:07+0000",'
         '"runtimeMilliseconds":0,"numberOf200":0,"numberOf400":0,"numberOf500":0}')
 
 
 def test_json_body_of_a_lookup(spark):
-    body = lookup.statistics_lookup_json(_seed(spark), "testcase1", "2024-01-02 00:00:00+0000", now()).first()
+    body = lookup.statistics_lookup_json(_seed(spark), "checkout", "2024-01-02 00:00:00+0000", now()).first()
     assert body.status == 200
-    assert [o["testresultId"] for o in json.loads(body.body)] == ["testresult3", "testresult2"]
+    assert [o["testresultId"] for o in json.loads(body.body)] == ["run-d", "run-c"]
     empty = lookup.statistics_lookup_json(_seed(spark), "unknown", None, now()).first()
     assert (empty.status, empty.body) == (200, "[]")
 
 
 def test_bulk_lookup_equals_single_lookups(spark):
     requests = spark.createDataFrame(
-        [(1, "testcase1", None), (2, "testcase1", "2024-01-01 01:32:13+0000"), (3, "unknown", None),
-         (4, "testcase1", "foo"), (5, "testcase1", ""), (6, "testcase1", "2024-01-11 00:00:00+0000"),
-         (7, "testcase1", None)], schemas.LOOKUP_REQUESTS)
+        [(1, "checkout", None), (2, "checkout", "2024-01-01 04:17:09+0000"), (3, "unknown", None),
+         (4, "checkout", "foo"), (5, "checkout", ""), (6, "checkout", "2024-01-11 00:00:00+0000"),
+         (7, "checkout", None)], schemas.LOOKUP_REQUESTS)
     stats = _seed(spark)
     bulk = lookup.bulk_statistics_lookup(stats, requests, now()).collect()
     for req in requests.collect():
@@ -103,7 +103,7 @@ def test_bulk_lookup_equals_single_lookups(spark):
             [(r.position, r.testresult_id) for r in single.collect()]
     docs = {r.request_id: r for r in lookup.export_statistics_json(stats, requests, now()).collect()}
     assert docs[3].body == "[]" and docs[6].body == "[]" and docs[4].status == 400
-    assert [o["testresultId"] for o in json.loads(docs[2].body)] == ["testresult3", "testresult2", "testresult1b"]
+    assert [o["testresultId"] for o in json.loads(docs[2].body)] == ["run-d", "run-c", "run-b"]
     counts = {r.request_id: (r.rows, r.invalid) for r in lookup.lookup_result_counts(stats, requests, now()).collect()}
     assert counts == {1: (4, False), 2: (3, False), 3: (0, False), 4: (0, True), 5: (0, True),
                       6: (0, False), 7: (4, False)}
@@ -134,12 +134,12 @@ def test_positions_are_numbered_across_hours(spark):
 
 
 def test_near_misses(spark):
-    requests = spark.createDataFrame([(1, " testcase1 ", None), (2, "TESTCASE2", None), (3, "testcase1", None),
+    requests = spark.createDataFrame([(1, " checkout ", None), (2, "SEARCH", None), (3, "checkout", None),
                                       (4, "", None), (5, "nothing", None)], schemas.LOOKUP_REQUESTS)
     got = {r.request_id: (r.candidates, r.suggestion)
            for r in lookup.lookup_near_misses(requests, _seed(spark)).collect()}
-    assert got == {1: (1, "testcase1"), 2: (1, "testcase2")}
-    upper = _seed(spark, [("TESTCASE1", dt.datetime(2024, 1, 5, tzinfo=UTC), "u", 1)])
+    assert got == {1: (1, "checkout"), 2: (1, "search")}
+    upper = _seed(spark, [("CHECKOUT", dt.datetime(2024, 1, 5, tzinfo=UTC), "u", 1)])
     got = {r.request_id: (r.candidates, r.suggestion)
            for r in lookup.lookup_near_misses(requests, upper).collect()}
-    assert got == {1: (2, "TESTCASE1"), 2: (1, "testcase2")}
+    assert got == {1: (2, "CHECKOUT"), 2: (1, "search")}

@@ -48,4 +48,4 @@ def test_har_analysis_has_no_shuffle_but_the_spread(spark, sf001):
     tr = spark.read.schema(schemas.TESTRESULTS).parquet(f"{sf001}/testresults.parquet")
     plan = _plan(har.run_statistics(tr))
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
-    assert plan.count("parseJson") == 1 and "PythonUDF" not in plan
+    assert plan.count("maxStringLen") == 1 and "PythonUDF" not in plan

@@ -73,7 +73,7 @@ def test_drain_purges_only_its_snapshot_and_survives_a_restart(spark):
     done = batch.compute_statistics_and_drain(spark, staging, stats_path)
     assert _rows(done.statistics) != saved
     assert {r.testresult_id for r in done.statistics.collect()} == {"s", "a", "later"}
-    assert tables.read_testresults(spark, done.staging_path).count() == 0
+    assert tables.staged_backlog(spark, done.staging_path).count() == 0
     rejected = {r.testresult_id: r.reason for r in spark.read.parquet(done.rejected_path).collect()}
     assert rejected == {"bad": "bad_json"}
 
@@ -84,7 +84,8 @@ def test_snapshot_purge_keeps_rows_added_after_it(spark):
         [("a", "tc", t, _har(5), False)], schemas.TESTRESULTS))
     files = tables.snapshot_files(spark, staging)
     spark.createDataFrame([("b", "tc", t, _har(6), False)], schemas.TESTRESULTS).write.mode("append").parquet(staging)
-    remaining = tables.read_testresults(spark, tables.purge_consumed(spark, staging, files))
+    tables.purge_consumed(spark, staging, files)
+    remaining = tables.staged_backlog(spark, staging)
     assert [r.testresult_id for r in remaining.collect()] == ["b"]
 
 
@@ -108,7 +109,7 @@ def test_exports_to_statistics_rerun_adds_nothing(spark, sf001):
     rows = _rows(first.statistics)
     second = batch.exports_to_statistics(spark, lines, first.staging_path, stats_path)
     assert _rows(second.statistics) == rows
-    assert tables.read_testresults(spark, second.staging_path).count() == 0
+    assert tables.staged_backlog(spark, second.staging_path).count() == 0
     # Equal to one upsert of the staging table as it stood after the import.
     given = spark.read.schema(schemas.TESTRESULTS).parquet(f"{sf001}/testresults.parquet")
     check = batch.materialize_statistics(spark, spark.read.schema(schemas.STATISTICS)

@@ -169,14 +169,16 @@ def candidate_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """
     centre = F.expr("first(set_key) OVER (PARTITION BY sig ORDER BY xxhash64(set_key), set_key)")
     starred = shared.select("sig", F.col("set_key").alias("b"), centre.alias("a")).where("a <> b")
-    a = sets.select(F.col("set_key").alias("a"), F.col("items").alias("of_a"))
-    b = sets.select(F.col("set_key").alias("b"), F.col("items").alias("of_b"))
+    # The upper half of each hash is enough here: a chance match moves a similarity far less than the margin.
+    short = F.transform("items", lambda x: F.shiftright(x, 33).cast("int"))
+    a = sets.select(F.col("set_key").alias("a"), short.alias("of_a"))
+    b = sets.select(F.col("set_key").alias("b"), short.alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     near = written(starred.select("a", "b").distinct().join(a, "a").join(b, "b").withColumn("both", both)
                    .select("a", "b", (F.col("both") / (F.size("of_a") + F.size("of_b") - F.col("both"))).alias("similarity")), "stars")
     apart = starred.join(near.where(f"similarity < {CLOSE}"), ["a", "b"]).select("sig", "b")
     others = apart.join(apart.withColumnRenamed("b", "a"), "sig").where("a < b").select("a", "b").distinct()
-    return components(near.where(f"similarity >= {CLOSE - 0.2}").select("a", "b").unionByName(others))
+    return components(near.where(f"similarity >= {CLOSE - 0.25}").select("a", "b").unionByName(others))
 
 
 def similar_sets(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

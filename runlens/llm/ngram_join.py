@@ -1,12 +1,11 @@
 """Joining documents whose sets of word n-grams overlap (Jaccard), by PartEnum signatures.
 
-Two sets of sizes a and b with a Jaccard similarity of at least s differ in at
-most (a + b)(1 - s)/(1 + s) elements. For sets of one size band that gives a
-bound k. Every element belongs to one of about k/2 parts, by its hash, so in at
-least one part two such sets differ in at most one element; that part is cut
-in three again, and two of the three thirds must then be equal. A set therefore
-gets one signature per part and pair of thirds, and similar sets share one
-for certain. What shares a signature is then compared as a whole.
+Two sets with a Jaccard similarity of at least s differ in at most the share (1 - s)/(1 + s)
+of all their elements together. Cut the domain of elements in two, and the same holds in at least
+one half. Halving goes on until a part holds so few elements that the share allows one
+difference at most. Signatures name each such part as a whole, and as each subset that lacks one element:
+similar sets share one for certain, whatever their sizes. No signature stands for an empty part, so sets
+without a common element never meet. What shares a signature is then compared as a whole.
 
 Copies of one set are one class from the start. Sets that share signatures are gathered in
 groups around centres, and a group's sets are compared in blocks: the sets of a large group of near
@@ -15,8 +14,6 @@ copies travel a few times each, never once per pair.
 
 from __future__ import annotations
 
-import functools
-import math
 from functools import partial
 
 import numpy as np
@@ -28,8 +25,8 @@ from runlens.llm.components import components
 from runlens.llm.tables import table, written
 from runlens.llm.words import mix, ngrams, word_hashes
 
-# Size bands grow by this factor; sets near a border also join across it.
-BAND = 1.5
+# Elements whose signatures are made at a time.
+SLICE = 1 << 18
 # Similarity to a centre from which on a set needs no other one; elements in a block of sets.
 CLOSE, BLOCK = 0.5, 200_000
 
@@ -46,41 +43,24 @@ def _set_key(items: np.ndarray) -> int:
     return int(mix(items * np.uint64(0xA24BAED4963EE407)).sum(dtype=np.uint64).astype(np.int64))
 
 
-@functools.cache
-def instances(size: int, percent: int) -> tuple[tuple[int, int], ...]:
-    """``(instance, k)``: where a set of this size meets similar ones, and their largest difference."""
-    step = max(0, int(math.log(size, BAND)) - 1)
-    while math.ceil(BAND ** (step + 1)) <= size:
-        step += 1
-    start, following = math.ceil(BAND ** step), math.ceil(BAND ** (step + 1))
-
-    def most(total: int) -> int:
-        """Largest difference of similar sets with up to ``total`` elements together."""
-        return max(t - 2 * -(-percent * t // (100 + percent)) for t in (total, total - 1))
-
-    out = [(2 * start, most(2 * (following - 1)))]
-    for border in (start, following):  # pairs with one set on either side of the border
-        if 100 * min(size, border - 1) >= percent * max(size, border):
-            out.append((2 * border + 1, most(border - 1 + 100 * (border - 1) // percent)))
-    return tuple(out)
-
-
-def signatures(items: np.ndarray, percent: int) -> np.ndarray:
-    """The PartEnum signatures of a set: sets at least ``percent`` similar share one."""
-    out = []
-    for instance, k in instances(len(items), percent) if len(items) else ():
-        parts = k // 2 + 1
-        salt = np.uint64(instance)
-        place = (items >> np.uint64(20)) % np.uint64(3 * parts)
-        sums = np.zeros(3 * parts, np.uint64)
-        np.add.at(sums, place.astype(np.int64), mix(items ^ salt))
-        third = sums.reshape(parts, 3)
-        if k == 0:
-            out.append(mix(third.sum(1, dtype=np.uint64) + salt))
-        else:
-            pairs = third.sum(1, dtype=np.uint64)[:, None] - third
-            out.append(mix(pairs.ravel() + mix(np.arange(3 * parts, dtype=np.uint64) + (salt << np.uint64(32)))))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(place of the set, signature)``: sets at least ``percent`` (50 to 99) similar share a signature."""
+    # Similar parts differ in one element only if the smaller has at least ``single``, in more only from ``most`` on.
+    single, most = -(-percent // (100 - percent)), -(-2 * percent // (100 - percent))
+    items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    value, depth, owners, out = mix(items ^ np.uint64(0xA24BAED4963EE407)), 0, [], []
+    while len(items):
+        part = items >> np.uint64(64 - depth) if depth else np.zeros(len(items), np.uint64)
+        starts = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))))
+        sizes = np.diff(np.append(starts, len(items)))
+        total = np.add.reduceat(value, starts) + mix(np.full(1, depth, np.uint64))
+        whole = sizes <= most
+        lacking = np.repeat(whole & (sizes > single), sizes)
+        owners += [owner[starts[whole]], owner[lacking]]
+        out += [mix(total[whole]), mix((np.repeat(total, sizes) - value)[lacking])]
+        halved = np.repeat(sizes >= most, sizes)
+        items, owner, value, depth = items[halved], owner[halved], value[halved], depth + 1
+    return np.concatenate(owners), np.concatenate(out)
 
 
 def _profiles(batches, n: int):
@@ -95,21 +75,28 @@ def _profiles(batches, n: int):
 
 
 def _signature_rows(batches, n: int, percent: int):
-    done = set()  # a set's copies in the same task add nothing
+    done, keys, sets = set(), [], []  # a set's copies in the same task add nothing
+
+    def rows():
+        owners, sigs = signatures(sets, percent)
+        return pa.RecordBatch.from_arrays([pa.array(sigs.view(np.int64)), pa.array(np.array(keys)[owners])], ["sig", "set_key"])
+
+    held = 0
     for batch in batches:
-        keys, sigs = [], []
-        for text in batch.column("text").to_pylist():
-            items = shingle_set(text, n)
+        for text in batch.column("text"):
+            items = shingle_set(text.as_py(), n)
             key = _set_key(items) if len(items) else None
             if key is None or key in done:
                 continue
             done.add(key)
-            own = signatures(items, percent)
-            sigs.append(own)
-            keys.append(np.full(len(own), key, np.int64))
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sigs).view(np.int64)),
-                                              pa.array(np.concatenate(keys))], ["sig", "set_key"])
+            keys.append(key)
+            sets.append(items)
+            held += len(items)
+            if held >= SLICE:
+                yield rows()
+                keys, sets, held = [], [], 0
+    if sets:
+        yield rows()
 
 
 def _set_rows(batches, n: int):

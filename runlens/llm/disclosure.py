@@ -2,8 +2,8 @@
 
 Patterns find addresses, numbers and names of machines. Blanking those is not
 enough when other words identify them just as well: a word that the corpus shows
-almost only beside one address discloses it. For every word near a protected value,
-its normalised pointwise mutual information with that value is estimated over
+almost only in documents with one address discloses it. For every word of a document that holds a
+protected value, its normalised pointwise mutual information with that value is estimated over
 all documents; from a first threshold on the word is generalised in the documents
 that hold the value, from a second one on it is removed.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -29,8 +28,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
 
-# Words on either side of a value that count as near it; documents in which a pair must occur.
-NEAR, SUPPORT = 5, 3
+# Documents unseen so far that are taken to hold a value without a given word, and the word without the value:
+# a pair seen once is judged too, but counts for less than one seen often.
+UNSEEN = 0.25
 GENERALISE, REMOVE = 0.8, 0.9
 # Word counts a task holds before it passes them on.
 HELD = 500_000
@@ -77,29 +77,20 @@ def listed(spans: dict[str, list[tuple[int, int]]], kinds: list[str]) -> str:
     return ",".join(f"{k}:{a}:{b}" for k in kinds for a, b in sorted(spans.get(k, [])))
 
 
-def nearby_words(text: str, spans: dict[str, list[tuple[int, int]]]) -> tuple[dict[str, set[str]], dict[str, list]]:
-    """The words near each protected value, and where those words stand in the whole text."""
+def other_words(text: str, spans: dict[str, list[tuple[int, int]]]) -> tuple[set[str], dict[str, list]]:
+    """The protected values of a text, and where each word outside them stands."""
     taken = sorted((a, b, f"{kind}:{text[a:b]}") for kind, own in spans.items() for a, b in own)
-    near = defaultdict(set)
-    words, at = [], 0
+    places, at = defaultdict(list), 0
     for m in WORD.finditer(text):
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1
         if at == len(taken) or m.end() <= taken[at][0]:
-            words.append((m[0].lower(), m.start(), m.end()))
-    starts = [w[1] for w in words]
-    for a, _, value in taken:
-        i = bisect_left(starts, a)
-        near[value].update(w[0] for w in words[max(0, i - NEAR):i + NEAR])
-    wanted, places = set().union(*near.values()), defaultdict(list)
-    for w, a, b in words:
-        if w in wanted:
-            places[w].append((a, b))
-    return near, places
+            places[m[0].lower()].append(m.span())
+    return {value for *_, value in taken}, places
 
 
 BASE = ("doc_id bigint, row_key bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base string, "
-        "near array<struct<value:string,words:array<string>>>, places array<struct<word:string,spans:string>>")
+        "values array<string>, places array<struct<word:string,spans:string>>")
 
 
 def _row_key(doc_id, text: str) -> int:
@@ -113,13 +104,13 @@ def _found(batches):
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             text = text or ""
             spans = personal_spans(text)
-            near, places = nearby_words(text, spans) if any(spans.values()) else ({}, {})
+            values, places = other_words(text, spans) if any(spans.values()) else ((), {})
             rows.append({"doc_id": doc_id, "row_key": _row_key(doc_id, text), **{f"n_{k}": len(spans[k]) for k in KINDS},
-                         "base": listed(spans, KINDS), "near": [{"value": v, "words": sorted(w)} for v, w in near.items()],
+                         "base": listed(spans, KINDS), "values": sorted(values),
                          "places": [{"word": w, "spans": ",".join(f"{a}:{b}" for a, b in p)} for w, p in places.items()]})
         schema = schema or pa.schema(
             [("doc_id", pa.int64()), ("row_key", pa.int64()), *((f"n_{k}", pa.int64()) for k in KINDS), ("base", pa.string()),
-             ("near", pa.list_(pa.struct([("value", pa.string()), ("words", pa.list_(pa.string()))]))),
+             ("values", pa.list_(pa.string())),
              ("places", pa.list_(pa.struct([("word", pa.string()), ("spans", pa.string())])))])
         yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -133,25 +124,33 @@ def _word_documents(batches):
 
     for batch in batches:
         for text in batch.column("text").to_pylist():
-            counts.update(set(WORD.findall((text or "").lower())))
+            counts.update(set(map(str.lower, set(WORD.findall(text or "")))))
             if len(counts) > HELD:
                 yield held()
                 counts.clear()
     yield held()
 
 
-def disclosing_words(found: DataFrame, documents: DataFrame, total: int) -> DataFrame:
-    """``value, word, npmi``: how strongly a nearby word reveals a protected value, over all documents."""
-    near = found.select("row_key", F.explode("near").alias("n")).select("row_key", F.col("n.value").alias("value"), "n.words")
-    values = near.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= SUPPORT)
-    pairs = (near.select("value", F.explode("words").alias("word")).groupBy("value", "word")
-             .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= SUPPORT))
+def disclosing_words(holders: DataFrame, documents: DataFrame, total: int) -> DataFrame:
+    """``row_key, word, npmi``: how strongly a word of a document reveals one of its protected values.
+
+    ``holders`` has ``row_key, copies, values, places``. Values that stand in exactly the same documents are
+    judged as one, so a long list of addresses is not paired with every word beside it.
+    """
+    held = holders.select("row_key", "copies", F.explode("values").alias("value"))
+    same = held.groupBy("value").agg(F.sum("copies").alias("n_value"),
+                                     F.sum(F.xxhash64("row_key").cast("decimal(38,0)")).alias("rows"))
+    held = held.join(same, "value").select("row_key", "copies", "n_value", "rows").distinct()
+    beside = held.join(holders.select("row_key", F.explode("places.word").alias("word")), "row_key")
+    pairs = beside.groupBy("n_value", "rows", "word").agg(F.sum("copies").alias("n_both"))
     words = documents.select("text").mapInArrow(_word_documents, "word string, n bigint")
-    words = words.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.sum("n").alias("n_word"))
+    words = (words.join(holders.select(F.explode("places.word").alias("word")).distinct(), "word", "left_semi")
+             .groupBy("word").agg(F.sum("n").alias("n_word")))
     share = F.col("n_both") / F.lit(float(max(total, 1)))
-    npmi = F.when(share >= 1, 0.0).otherwise(
-        F.log(F.col("n_both") * float(max(total, 1)) / (F.col("n_value") * F.col("n_word"))) / -F.log(share))
-    return pairs.join(values, "value").join(words, "word").select("value", "word", npmi.alias("npmi"))
+    apart = (F.col("n_value") + UNSEEN) * (F.col("n_word") + UNSEEN)
+    npmi = F.when(share >= 1, 0.0).otherwise(F.log(F.col("n_both") * float(max(total, 1)) / apart) / -F.log(share))
+    judged = pairs.join(words, "word").select("n_value", "rows", "word", npmi.alias("npmi"))
+    return beside.join(judged, ["n_value", "rows", "word"]).groupBy("row_key", "word").agg(F.max("npmi").alias("npmi"))
 
 
 def _merged(batches):
@@ -176,14 +175,14 @@ def disclosures(documents: DataFrame, generalise: float = GENERALISE, remove: fl
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     found = written(texts.mapInArrow(_found, BASE), "personal")
-    revealing = disclosing_words(found, texts, found.count()).where(F.col("npmi") >= generalise)
-    revealing = revealing.select("value", "word", F.when(F.col("npmi") >= remove, "remove").otherwise("generalise").alias("kind"))
-    held = found.select("row_key", F.explode("near.value").alias("value")).join(revealing, "value")
-    kinds = held.groupBy("row_key", "word").agg(F.max("kind").alias("kind"))
-    places = found.select("row_key", F.explode("places").alias("p")).select("row_key", "p.word", "p.spans").distinct()
+    holders = written(found.where(F.size("values") > 0).groupBy("row_key")
+                      .agg(F.count("*").alias("copies"), F.first("values").alias("values"), F.first("places").alias("places")), "holders")
+    kinds = (disclosing_words(holders, texts, found.count()).where(F.col("npmi") >= generalise)
+             .select("row_key", "word", F.when(F.col("npmi") >= remove, "remove").otherwise("generalise").alias("kind")))
+    places = holders.select("row_key", F.explode("places").alias("p")).select("row_key", "p.word", "p.spans")
     more = kinds.join(places, ["row_key", "word"]).groupBy("row_key").agg(F.collect_list(F.struct("kind", "spans")).alias("more"))
     columns = "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base string, more array<struct<kind:string,spans:string>>"
-    return (found.drop("near", "places").join(more, "row_key", "left")
+    return (found.drop("values", "places").join(more, "row_key", "left")
             .select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base", "more").mapInArrow(_merged, f"{columns}, spans string")
             .select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans"))
 

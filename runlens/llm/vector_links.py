@@ -5,8 +5,10 @@ sorting the nodes along several random projections and comparing close ones.
 Each round then brings every node's neighbours and the nodes it is a neighbour of
 together, compares them with each other and keeps the closest ones of each:
 neighbours of neighbours become neighbours. After each round the graph is
-audited against a brute-force search for a sample of nodes; while it misses too
-many links, lists grow longer and the rounds go on.
+audited against a brute-force search for a sample of nodes, in which a pair counts as
+much as a large group; while it misses too many links, lists grow longer and the rounds go
+on. Once a round with longer lists would move more vectors than comparing all nodes of a label
+in blocks, that is done instead, and no link is missed.
 
 A list full of links cannot tell how many more there are. Lists of linked nodes
 are therefore enlarged to the whole group that links connect: its vectors are
@@ -30,8 +32,9 @@ from runlens.llm.tables import table, written
 ORDERS, CODE_BITS, LEAF = 8, 30, 64
 NEIGHBOURS = 8
 # Nodes searched by brute force in each audit, and the share of their links the graph must hold.
-AUDITED, RECALL, MOST_ROUNDS = 2000, 0.98, 6
-BLOCK = 1024
+AUDITED, RECALL = 2000, 0.98
+# Nodes in a block: of a linked group, and of a whole label.
+BLOCK, LABEL_BLOCK = 1024, 2048
 
 
 @functools.cache
@@ -153,6 +156,71 @@ def _search(batches, sample: list, cosine: float):
             yield _links(found)
 
 
+def recall(truth: DataFrame, groups: DataFrame) -> float:
+    """The share of the audited links that lie within ``groups``, each linked group counting once.
+
+    A node's own share weighs one part in the size of its neighbourhood: the nodes of a group
+    weigh as much together as those of a pair.
+    """
+    of = groups.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
+    to = groups.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
+    own = (truth.join(of, "a", "left").join(to, "b", "left").groupBy("a")
+           .agg(F.expr("count_if(of_a = of_b)").alias("known"), F.count("*").alias("there")))
+    weight = 1 / (F.col("there") + 1)
+    found = own.agg(F.sum(weight * F.col("known") / F.col("there")) / F.sum(weight)).first()[0]
+    return 1.0 if found is None else found
+
+
+def _block_links(batches, cosine: float):
+    """Links between the nodes of two blocks: enough of them to connect all that are connected."""
+    for batch in batches:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for members in batch.column("members"):
+            nodes = members.values.field("node").to_numpy()
+            x = _matrix(members.values.field("unit").to_pylist())
+            new = np.ones(len(nodes), bool)
+            linked = x @ x.T >= cosine
+            for start in range(len(nodes)):
+                todo = [start] if new[start] else []
+                new[start] = False
+                while todo:
+                    at = todo.pop()
+                    reached = np.flatnonzero(linked[at] & new)
+                    new[reached] = False
+                    todo += reached.tolist()
+                    found.append((np.full(len(reached), nodes[at]), nodes[reached]))
+        a, b = (np.concatenate(c) for c in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def label_groups(nodes: DataFrame, cosine: float) -> DataFrame:
+    """``node, component``: linked groups from comparing all nodes of one label and length, in blocks."""
+    kind = ["label", "length"]
+    nodes = nodes.select("node", "label", "unit", F.length("unit").alias("length"))
+    sizes = nodes.groupBy(kind).agg(F.ceil(F.count("*") / LABEL_BLOCK).alias("blocks"))
+    pairs = (nodes.join(sizes, kind).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .groupBy(*kind, F.least("block", "other"), F.greatest("block", "other"))
+             .agg(F.collect_list(F.struct("node", "unit")).alias("members")))
+    return components(pairs.select("members").mapInArrow(partial(_block_links, cosine=cosine), "a bigint, b bigint"))
+
+
+def linked_groups(lists: DataFrame, nodes: DataFrame, truth: DataFrame, cosine: float) -> DataFrame:
+    """``node, component``: rounds of NN-descent until an audit is passed, or all nodes compared if that is less work."""
+    k = NEIGHBOURS
+    size = F.col("count").cast("double")
+    total, blocked = nodes.groupBy("label", F.length("unit")).count().agg(
+        F.sum(size), F.sum(size * F.ceil(size / LABEL_BLOCK))).first()
+    while True:
+        lists = written(_round(lists, nodes, k), "neighbours")
+        groups = components(lists.where(F.col("sim") >= cosine).select("a", "b"))
+        if recall(truth, groups) >= RECALL:
+            return groups
+        k *= 2
+        if blocked <= 2 * k * total:  # a node meets about 2 k others in a round
+            return label_groups(nodes, cosine)
+
+
 def _counts(batches, cosine: float):
     """Links of each node within a block or between two blocks of its group."""
     for batch in batches:
@@ -198,17 +266,7 @@ def linked_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
     sample = [tuple(r) for r in nodes.select("node", "label", "unit").orderBy(F.xxhash64("node")).limit(AUDITED).collect()]
     truth = written(nodes.select("node", "label", "unit")
                     .mapInArrow(partial(_search, sample=sample, cosine=cosine), LINKS), "audit")
-    groups = None
-    for turn in range(MOST_ROUNDS):
-        lists = written(_round(lists, nodes, k), "neighbours")
-        groups = components(lists.where(F.col("sim") >= cosine).select("a", "b"))
-        of = groups.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
-        to = groups.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
-        known, there = truth.join(of, "a", "left").join(to, "b", "left").agg(
-            F.expr("count_if(of_a = of_b)"), F.count("*")).first()
-        if known >= RECALL * there:
-            break
-        k *= 2
+    groups = linked_groups(lists, nodes, truth, cosine)
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = (groups.join(sizes, "component").join(nodes, "node")

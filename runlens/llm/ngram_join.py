@@ -27,8 +27,8 @@ from runlens.llm.words import mix, ngrams, word_hashes
 
 # Elements whose signatures are made at a time.
 SLICE = 1 << 18
-# Similarity to a centre from which on a set needs no other one; elements in a block of sets.
-CLOSE, BLOCK = 0.5, 200_000
+# Similarity to a centre from which on a set needs no other one; elements and sets in a block.
+CLOSE, BLOCK, BLOCK_SETS = 0.5, 200_000, 2000
 
 
 def shingle_set(text: bytes | None, n: int) -> np.ndarray:
@@ -148,24 +148,44 @@ def _block_links(batches, percent: int):
 
 
 def candidate_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node, component``: groups outside which no two sets that share a signature can be similar.
+    """``set_key, component``: any two similar sets that share a signature are together in at least one group.
 
-    Of the sets with one signature, the first is the centre. One that is not even half similar to it is also
-    paired with the others of that kind. One that is nearly so stays with the centre too: by the triangle
+    Of the sets with one signature, the first is the centre. Those that are not even half similar to it
+    get a centre of their own in the next round. One that is nearly so stays with the centre too: by the triangle
     inequality of the Jaccard distance, what is similar to a close member is not far from the centre.
+    When a round no longer halves what is left, the sets left under one signature are a group as they are.
     """
-    centre = F.expr("first(set_key) OVER (PARTITION BY sig ORDER BY xxhash64(set_key), set_key)")
-    starred = shared.select("sig", F.col("set_key").alias("b"), centre.alias("a")).where("a <> b")
     # The upper half of each hash is enough here: a chance match moves a similarity far less than the margin.
     short = F.transform("items", lambda x: F.shiftright(x, 33).cast("int"))
     a = sets.select(F.col("set_key").alias("a"), short.alias("of_a"))
     b = sets.select(F.col("set_key").alias("b"), short.alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    near = written(starred.select("a", "b").distinct().join(a, "a").join(b, "b").withColumn("both", both)
-                   .select("a", "b", (F.col("both") / (F.size("of_a") + F.size("of_b") - F.col("both"))).alias("similarity")), "stars")
-    apart = starred.join(near.where(f"similarity < {CLOSE}"), ["a", "b"]).select("sig", "b")
-    others = apart.join(apart.withColumnRenamed("b", "a"), "sig").where("a < b").select("a", "b").distinct()
-    return components(near.where(f"similarity >= {CLOSE - 0.25}").select("a", "b").unionByName(others))
+    centre = F.expr("first(set_key) OVER (PARTITION BY sig ORDER BY xxhash64(set_key), set_key)")
+    links, left, before = None, shared.count(), None
+    while before is None or 0 < 2 * left <= before:
+        starred = shared.select("sig", F.col("set_key").alias("b"), centre.alias("a")).where("a <> b")
+        near = written(starred.select("a", "b").distinct().join(a, "a").join(b, "b").withColumn("both", both)
+                       .select("a", "b", (F.col("both") / (F.size("of_a") + F.size("of_b") - F.col("both"))).alias("similarity")), "stars")
+        close = near.where(f"similarity >= {CLOSE - 0.25}").select("a", "b")
+        links = links.unionByName(close) if links else close
+        apart = starred.join(near.where(f"similarity < {CLOSE}"), ["a", "b"]).select("sig", F.col("b").alias("set_key"))
+        # Equal groups under several signatures have one name.
+        names = (apart.groupBy("sig").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("sum"))
+                 .where("n > 1").select("sig", F.xxhash64("n", "sum").alias("component")))
+        shared = written(apart.join(names, "sig"), "apart")
+        before, left = left, shared.count()
+    return (components(links).withColumnRenamed("node", "set_key")
+            .unionByName(shared.select("set_key", "component").distinct()))
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``members``: the sets of each two blocks of a group, from ``component, set_key, items``."""
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.sum(F.size("items")) / BLOCK, F.count("*") / BLOCK_SETS)).alias("blocks"))
+    return (members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .groupBy("component", F.least("block", "other"), F.greatest("block", "other"))
+            .agg(F.collect_list(F.struct("set_key", "items")).alias("members")).select("members"))
 
 
 def similar_sets(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -194,13 +214,8 @@ def similar_sets(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     sets = written(texts.join(wanted, "doc_id").mapInArrow(partial(_set_rows, n=n), "set_key bigint, items array<bigint>")
                    .dropDuplicates(["set_key"]), "sets")
 
-    members = candidate_groups(shared, sets).withColumnRenamed("node", "set_key").join(sets, "set_key")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.size("items")) / BLOCK).alias("blocks"))
-    pairs = (members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .groupBy("component", F.least("block", "other"), F.greatest("block", "other"))
-             .agg(F.collect_list(F.struct("set_key", "items")).alias("members")))
-    groups = components(pairs.select("members").mapInArrow(partial(_block_links, percent=percent), "a bigint, b bigint"))
+    pairs = in_blocks(candidate_groups(shared, sets).join(sets, "set_key"))
+    groups = components(pairs.mapInArrow(partial(_block_links, percent=percent), "a bigint, b bigint"))
 
     classes = profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     joined = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(

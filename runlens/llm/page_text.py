@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from runlens.llm.tables import table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("audio canvas datalist head iframe math noscript object script style svg template title video".split())
+HIDDEN = set("audio canvas datalist head iframe noscript object script style template title video".split())
+# What can stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+# Parts of drawings and formulas that are not shown, and elements in them that hold a page's own elements.
+UNSEEN = set("annotation annotation-xml clippath defs desc marker mask metadata mphantom pattern symbol".split())
+HOLDS_PAGE = set("annotation-xml desc foreignobject mi mn mo ms mtext title".split())
+# Tags that end an open drawing or formula.
+ENDS_DRAWING = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+                   "ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 SPACED = set("article blockquote dl figure form h1 h2 h3 h4 h5 h6 hr ol p pre section table ul".split())
 BLOCKS = SPACED | set("address aside body caption dd details dialog div dt fieldset figcaption footer header html legend li main nav "
                       "option search summary tbody tfoot thead tr".split())
@@ -69,16 +77,30 @@ class TreeBuilder(HTMLParser):
         if last:
             self._close(last)
 
+    def _drawing(self) -> int:
+        """The depth of the drawing or formula whose own elements are being read, or 0."""
+        if self.count.get("svg") or self.count.get("math"):
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth].tag in ("svg", "math"):
+                    return depth
+                if self.open[depth].tag in HOLDS_PAGE:
+                    break
+        return 0
+
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
+        drawing = self._drawing()
+        if drawing and tag in ENDS_DRAWING:
+            self._close(drawing)
+            drawing = 0
         if tag in CLOSES_PARAGRAPH:
             self._imply({"p"}, KEEPS_PARAGRAPH)
         if tag in IMPLIED:
             self._imply(*IMPLIED[tag])
-        if tag == "body":
-            self._imply({"head"}, set())
         found = dict(attrs)
         start = found.get("start") or ""
-        node = Node(tag, tag in HIDDEN or "hidden" in found or bool(INVISIBLE.search(found.get("style") or "")),
+        node = Node(tag, tag in HIDDEN or bool(drawing) and tag in UNSEEN or "hidden" in found or bool(INVISIBLE.search(found.get("style") or "")),
                     int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
         self.open[-1].children.append(node)
         if tag not in VOID:
@@ -86,7 +108,10 @@ class TreeBuilder(HTMLParser):
             self.count[tag] = self.count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
+        drawn = tag in ("svg", "math") or self._drawing() and tag not in ENDS_DRAWING
         self.handle_starttag(tag, attrs)
+        if drawn and tag not in VOID:
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         if self.count.get(tag):
@@ -96,6 +121,8 @@ class TreeBuilder(HTMLParser):
             self._close(depth)
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip():
+            self._close(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 

@@ -1,6 +1,6 @@
 """Toxicity of texts, also of words written to slip past a filter.
 
-Writers hide words: 1d10t, i d i o t, idiooot. Each written sign is taken as the noisy form of a letter
+Writers hide words: 1d10t, i d i o t, idiooot, iidiot. Each written sign is taken as the noisy form of a letter
 it may stand for, or of none. A character language model counted on all documents
 says which letters are likely to follow each other, and Viterbi decoding picks
 the likeliest word. A linear scorer on the words' beginnings, learned from labelled
@@ -32,13 +32,12 @@ SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
          "|": "il", "+": "t", "*": "aeiou"}
 SIGN_COST, DROP_COST, REPEAT_COST = 1.0, 9.0, 2.0
 _DECORATION = "!*+|$@#&%.,;:?"
-_SPELLED = re.compile(rb"[a-z](?:[ ._*-][a-z]){3,}(?![^ \t\n\v\f\r.,;:!?])")
-_SIGN = np.zeros(256, bool)
-_SIGN[list("".join(SIGNS).encode())] = True
-_GAP = np.zeros(256, bool)
-_GAP[list(b" ._*-")] = True
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+_LETTERS = r"[^\W\d_]"
+_SPELLED = re.compile(rf"(?<!\w){_LETTERS}(?:[ ._*-]{_LETTERS}){{3,}}(?!\w)")
+# Signs for letters, or a letter twice in a row.
+_HIDES = re.compile(rf"[{re.escape(''.join(SIGNS))}]|({_LETTERS})\1")
+# What a word can consist of: with marks between its letters, without them, and without signs that are also punctuation.
+_RUNS = [re.compile(rf"[\w{re.escape(''.join(SIGNS))}.-]+"), re.compile(r"(?:[^\W_]|[@$!|+*])+"), re.compile(r"(?:[^\W_]|[@$])+")]
 
 # Letters of the language model: 0 is a border, 1 to 26 a to z, 27 any other letter.
 _LETTER = np.zeros(256, np.int64)
@@ -96,32 +95,25 @@ def restore(written_as: str, model: np.ndarray) -> str:
     return min((cost - model[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
 
 
-def hidden_words(text: bytes) -> set[str]:
-    """Words of a lower-case text that may hide others: with signs for letters, a letter
-    three times in a row, or four or more letters spelled out one by one."""
-    x = np.frombuffer(b" " + text + b" " * 7, np.uint8)
-    letter, space = (x >= 97) & (x <= 122), _SPACE[x]
-    tripled = np.flatnonzero((x[:-2] == x[1:-1]) & (x[1:-1] == x[2:]) & letter[2:])
-    found, last = set(), 0
-    for at in np.union1d(np.flatnonzero(_SIGN[x]), tripled).tolist():
-        if at >= last:  # else in the word just seen
-            start = max(text.rfind(c, 0, at - 1) for c in (b" ", b"\n", b"\t")) + 1
-            ends = [e for c in (b" ", b"\n", b"\t") if (e := text.find(c, at - 1)) >= 0]
-            end = min(ends, default=len(text))
-            last = end + 1
-            word = text[start:end].decode().rstrip(_DECORATION)
-            if not word.isalpha() and any(map(str.isalpha, word)) or re.search(r"([a-z])\1\1", word):
-                found.add(word)
-    gap = _GAP[x]
-    spelled = space[:-7] & letter[1:-6] & gap[2:-5] & letter[3:-4] & gap[4:-3] & letter[5:-2] & gap[6:-1] & letter[7:]
-    found.update(m[0].decode() for at in np.flatnonzero(spelled).tolist() if (m := _SPELLED.match(text, at)))
-    return found
+def hidden_words(word: str) -> set[str]:
+    """Parts of what stands between two blanks, in lower case, that may hide words: with signs for letters or doubled letters."""
+    if not _HIDES.search(word):
+        return set()
+    parts = {part.rstrip(_DECORATION) for run in _RUNS for part in run.findall(word)}
+    return {part for part in parts if _HIDES.search(part) and any(map(str.isalpha, part))}
+
+
+def restored(word: str, model: np.ndarray) -> str:
+    """The words hidden in what stands between two blanks, or in letters spelled out one by one."""
+    parts = {word} if _SPELLED.fullmatch(word) else hidden_words(word)
+    return " ".join(sorted({restore(part, model) for part in parts} - parts))
 
 
 def beginnings(text: str | None, known) -> np.ndarray:
     """Distinct hashes of the beginnings of a text's words and of the words restored through ``known``."""
-    text = (text or "").lower().encode()
-    text = b" ".join([text, *(known(word).encode() for word in hidden_words(text))])
+    text = (text or "").lower()
+    found = {known(word) for word in {*text.split(), *_SPELLED.findall(text)}}
+    text = " ".join([text, *found]).encode()
     data = np.frombuffer(text.translate(_BLANK), np.uint8)
     parts, size = [np.zeros(0, np.uint64)], 1 << 18
     for at in range(0, len(data), size):  # a word cut at a block's end counts as two
@@ -140,7 +132,7 @@ def beginnings(text: str | None, known) -> np.ndarray:
 
 
 def _reader(model: np.ndarray):
-    return functools.lru_cache(200_000)(partial(restore, model=model))
+    return functools.lru_cache(200_000)(partial(restored, model=model))
 
 
 def _examples(batches, model: np.ndarray):

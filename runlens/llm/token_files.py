@@ -14,9 +14,11 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 import struct
 import uuid
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,8 +35,11 @@ from runlens.session import new_work_path
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES = 1 << 20
-# Words whose ids a task keeps at hand.
-CACHED_WORDS = 500_000
+# Text that a task splits into words at a time, and what the words it remembers may take.
+CHUNK_BYTES, CACHE_BYTES = 1 << 20, 48 << 20
+# What a remembered word takes beside its own bytes and its ids.
+WORD_OVERHEAD = 170
+GAP = re.compile(rb"[\x20\x09-\x0D]")
 # A sign that never joins with the words around it.
 BORDER = "\x01"
 PLACES = "doc_id bigint, file string, frame int, offset bigint, n_tokens bigint"
@@ -45,20 +50,57 @@ def _uri(folder: str) -> str:
     return folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
 
 
+@functools.cache
+def _tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
+
+
+def _parts(text: bytes):
+    """A text in pieces of about ``CHUNK_BYTES`` that end where a word ends."""
+    at = 0
+    while len(text) - at > CHUNK_BYTES:
+        end = GAP.search(text, at + CHUNK_BYTES)
+        if end is None:
+            break
+        yield text[at:end.start()]
+        at = end.start()
+    yield text[at:]
+
+
 class WordTokenizer:
-    """Encodes texts with a tokenizer that treats white space as a border, remembering words."""
+    """Encodes texts with a tokenizer that treats white space as a border, remembering words.
+
+    It splits about ``CHUNK_BYTES`` of text at a time and forgets its words once they take
+    ``CACHE_BYTES``. A task makes its own, so that its words are freed when it ends.
+    """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.held = _tokenizer(path), {}, 0
         (self.border,) = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """The ids of each text, packed; a null text has none."""
-        split = [(text or b"").split() for text in texts]
-        if len(self.known) > CACHED_WORDS:  # keep the frequent ones
-            self.known = {w: self.known[w] for w in set(itertools.chain.from_iterable(split)) if w in self.known}
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
+        """The ids of each text in turn, packed; a null text has none."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text or b"")
+            size += len(waiting[-1])
+            if size >= CHUNK_BYTES:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
+
+    def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        *short, last = texts or [b""]  # all but the last are short together
+        yield from self._words(short)
+        if texts:
+            yield b"".join(self._words([part])[0] for part in _parts(last))
+
+    def _words(self, texts: list[bytes]) -> list[bytes]:
+        split = [text.split() for text in texts]
+        if self.held > CACHE_BYTES:
+            self.known, self.held = {}, 0
         new = list(set(itertools.chain.from_iterable(split)).difference(self.known))
         plain = [w for w in new if BORDER.encode() not in w]
         for at in range(0, len(plain), 500):  # many words in one go, with a border sign between them
@@ -68,17 +110,13 @@ class WordTokenizer:
             cuts, packed = (4 * np.flatnonzero(ids == self.border)).tolist(), ids.tobytes()
             self.known.update(zip(part, [packed[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(packed)], strict=True)],
                                   strict=True))
+            self.held += len(packed) + sum(map(len, part)) + WORD_OVERHEAD * len(part)
         for word in set(new).difference(plain):
             self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            self.held += len(word) + len(self.known[word]) + WORD_OVERHEAD
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@functools.cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker."""
-    return WordTokenizer(path)
-
-
 def seek_table(entries: list[tuple[int, int, int]]) -> bytes:
     """The closing frame: one (compressed size, plain size, checksum) for each frame before it."""
     body = b"".join(struct.pack("<III", *e) for e in entries) + struct.pack("<IBI", len(entries), 0x80, SEEKABLE)
@@ -102,7 +140,7 @@ def read_seek_table(file) -> list[tuple[int, int, int, int]]:
 
 def _write(batches, folder: str, tokenizer: str, end_id: int):
     """Write this partition's documents as one file; yield where each one is."""
-    words, end = word_tokenizer(tokenizer), struct.pack("<I", end_id)
+    words, end = WordTokenizer(tokenizer), struct.pack("<I", end_id)
     name = f"tokens-{TaskContext.get().partitionId():06d}.zst"
     store, root = pa.fs.FileSystem.from_uri(folder)
     draft = f"{root}/.{name}.{uuid.uuid4().hex}"  # a repeated task replaces the file in one step
@@ -119,7 +157,8 @@ def _write(batches, folder: str, tokenizer: str, end_id: int):
         if batch.num_rows and out is None:
             out = store.open_output_stream(draft)
         places = []
-        for doc_id, own in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist()), strict=True):
+        texts = (text.as_py() for text in batch.column("text"))
+        for doc_id, own in zip(batch.column("doc_id").to_pylist(), words.encode(texts), strict=True):
             if waiting and waiting + len(own) > FRAME_BYTES:
                 flush()
                 waiting = 0

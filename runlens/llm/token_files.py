@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import json
 import os
 import re
 import struct
@@ -51,10 +52,24 @@ def _uri(folder: str) -> str:
 
 
 @functools.cache
-def _tokenizer(path: str):
+def _tokenizers(path: str):
+    """The tokenizer of a file and, if it lower-cases text and marks the ends of words, a quicker one.
+
+    The quicker one leaves out all normalising and takes words of lower-case Latin letters only, for which both
+    agree. With it come the ids that end a word.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
-    return Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    suffix = parts["model"].get("end_of_word_suffix")
+    if not suffix or '"Lowercase"' not in json.dumps(parts["normalizer"]):
+        return Tokenizer.from_file(path), None, None
+    parts["normalizer"], parts["pre_tokenizer"] = None, {"type": "Sequence", "pretokenizers": [
+        {"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+    ends = np.zeros(max(parts["model"]["vocab"].values()) + 1, bool)
+    ends[[i for token, i in parts["model"]["vocab"].items() if token.endswith(suffix)]] = True
+    return Tokenizer.from_file(path), Tokenizer.from_str(json.dumps(parts)), ends
 
 
 def _parts(text: bytes):
@@ -77,7 +92,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known, self.held = _tokenizer(path), {}, 0
+        (self.tokenizer, self.letters, self.ends), self.known, self.held = _tokenizers(path), {}, 0
         (self.border,) = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
@@ -101,21 +116,51 @@ class WordTokenizer:
         split = [text.split() for text in texts]
         if self.held > CACHE_BYTES:
             self.known, self.held = {}, 0
-        new = list(set(itertools.chain.from_iterable(split)).difference(self.known))
+        new = set(itertools.chain.from_iterable(split)).difference(self.known)
+        if self.letters:
+            new = self._learn_letters(new)
         plain = [w for w in new if BORDER.encode() not in w]
         for at in range(0, len(plain), 500):  # many words in one go, with a border sign between them
             part = plain[at:at + 500]
             (found,) = self.tokenizer.encode_batch_fast([f" {BORDER} ".join([w.decode() for w in part])], add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
-            cuts, packed = (4 * np.flatnonzero(ids == self.border)).tolist(), ids.tobytes()
-            self.known.update(zip(part, [packed[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(packed)], strict=True)],
-                                  strict=True))
-            self.held += len(packed) + sum(map(len, part)) + WORD_OVERHEAD * len(part)
-        for word in set(new).difference(plain):
-            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-            self.held += len(word) + len(self.known[word]) + WORD_OVERHEAD
+            cuts = np.flatnonzero(ids == self.border)
+            self._remember(part, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
+        for word in new.difference(plain):
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4")
+            self._remember([word], ids, np.array([0]), np.array([len(ids)]))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        packed = ids.tobytes()
+        self.known.update(zip(words, [packed[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist(), strict=True)], strict=True))
+        self.held += len(packed) + sum(map(len, words)) + WORD_OVERHEAD * len(words)
+
+    def _learn_letters(self, new: set[bytes]) -> set[bytes]:
+        """Learn the words that are Latin letters, full stops and commas at the end aside; return the others."""
+        stems = {}
+        for word in new:
+            stem = word.lower().rstrip(b".,")
+            text = stem.decode()
+            if text.isalpha() and text.islower() and max(text) < "\u0250":
+                stems[word] = stem
+        unknown = sorted(set(stems.values()).difference(self.known))
+        for at in range(0, len(unknown), 500):
+            part = unknown[at:at + 500]
+            (found,) = self.letters.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            self._remember(part, ids, np.append(0, ends[:-1]), ends)
+        for word, stem in stems.items():
+            if word != stem:
+                sign = word[len(stem):]
+                if sign and sign not in self.known:
+                    ids = np.array(self.tokenizer.encode(sign.decode(), add_special_tokens=False).ids, "<u4")
+                    self._remember([sign], ids, np.array([0]), np.array([len(ids)]))
+                self.known[word] = self.known[stem] + self.known[sign] if sign else self.known[stem]
+                self.held += len(word) + len(self.known[word]) + WORD_OVERHEAD
+        return new.difference(stems)
+
 
 def seek_table(entries: list[tuple[int, int, int]]) -> bytes:
     """The closing frame: one (compressed size, plain size, checksum) for each frame before it."""

@@ -24,7 +24,7 @@ def _records(lines: DataFrame) -> DataFrame:
 def export_duplicate_ids(lines: DataFrame) -> DataFrame:
     """Result ids exported more than once: how often, how many distinct HARs, first and last file."""
     return (_records(lines).groupBy("testresult_id").agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("har").alias("distinct_hars"),
+        F.count(F.lit(1)).alias("records"), F.countDistinct(F.sha2("har", 256)).alias("distinct_hars"),
         F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
         .where(F.col("records") >= 2))
 
@@ -41,7 +41,8 @@ def late_arrivals(lines: DataFrame, max_lag_seconds: int = 86_400) -> DataFrame:
 
 def export_failure_summary(lines: DataFrame) -> DataFrame:
     """Per test case, over each result's winning record: runs, failed runs, runs with a screenshot."""
-    winners = export.latest_per_result(_records(lines))
+    winners = export.latest_per_result(_records(lines).select(
+        "file_name", "line_no", "testresult_id", "testcase_id", "exit_code", "fail_screenshot_filename"))
     shot = F.col("fail_screenshot_filename")
     return winners.groupBy("testcase_id").agg(
         F.count(F.lit(1)).alias("runs"),

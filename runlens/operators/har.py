@@ -1,11 +1,9 @@
 """HAR analysis: from staged test results to one statistics row per run.
 
-Each HAR is parsed exactly once, as a strict JSON VARIANT. The parse sits in
-a one-element ``explode`` so that Catalyst cannot copy it into pushed-down
-filters; everything after it reads typed fields of the parsed entries.
-No Python code runs on rows, and no shuffle happens between the scan and
-the output, except to spread a coarse input over the cores (see
-``spread_for_parsing``).
+Each HAR is read once, by a strict JSON parser that keeps only the fields these
+operators need (``functions.strict_json``), so captures of any size are analysed. It runs
+on Arrow batches inside the tasks that scan the table; everything after it is
+DataFrame expressions over typed entries. No shuffle happens between the scan and the output.
 
 A run's statistics:
 
@@ -26,8 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions import jsonx
-from runlens.functions.jsonx import DOC
+from runlens.functions.strict_json import ENTRY_TYPE, TIMING_PHASES, read_hars
 from runlens.functions.times import day_bucket, parse_entry_start_millis
 
 INT_MAX = 2_147_483_647
@@ -36,88 +33,32 @@ INT_MIN = -2_147_483_648
 STATUS_BASES = [100, 200, 300, 400, 500]
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields too few splits.
-
-    HAR parsing is CPU bound. A table of a few large files can come back in
-    fewer splits than there are cores; only then are the rows redistributed.
-    A large table already has many splits and is left as it is, so its HAR
-    text is never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def barrier(df: DataFrame, *cols: Column) -> DataFrame:
     """Evaluate ``cols`` once per row, in a one-element ``inline``.
 
     Catalyst pushes filters below projections by copying the projected
-    expressions into the filter. Expensive per-row expressions (a JSON
-    parse, a walk over all entries) must not be copied, and a Generate
-    stops the copy: filters on its output stay above it.
+    expressions into the filter. Expensive per-row expressions (a walk over
+    all entries) must not be copied, and a Generate stops the copy: filters
+    on its output stay above it.
     """
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
 def parsed_results(testresults: DataFrame, *keep: str) -> DataFrame:
-    """Columns ``keep``, ``har_is_null`` and ``doc``, the strictly parsed HAR (null if invalid)."""
-    cols = [F.col(c) for c in keep]
-    har = F.col("har")
-    wrapped = barrier(
-        spread_for_parsing(testresults.select(*cols, "har")),
-        *cols, har.isNull().alias("har_is_null"),
-        jsonx.nothing_after_value(har).alias("nothing_after"),
-        jsonx.not_blank(har).alias("not_blank"),
-        jsonx.parse_wrapped(har).alias("wrapped"))
-    return wrapped.select(
-        *keep, "har_is_null",
-        jsonx.strict_from_wrapped(F.col("wrapped"), F.col("nothing_after"), F.col("not_blank")).alias("doc"))
-
-
-def entries_of(doc: Column) -> Column:
-    """The elements of ``log.entries`` when it is an array; empty otherwise."""
-    return F.coalesce(F.try_variant_get(doc, f"{DOC}.log.entries", "array<variant>"),
-                      F.array().cast("array<variant>"))
-
-
-# The three fields of an entry that the statistics read, each kept as a VARIANT.
-_ENTRY_FIELDS = "array<struct<startedDateTime:variant,time:variant,response:variant>>"
+    """Columns ``keep``, ``har_is_null``, ``json_ok`` (the HAR is one strict JSON value) and ``entries``.
 
-
-def _entry_fields(doc: Column) -> Column:
-    """Per entry, its ``startedDateTime``, ``time`` and ``response`` values.
-
-    All entries are read with one cast when every element is an object; a
-    log with any other element takes the element-by-element path, where a
-    non-object gives null fields.
+    ``entries`` holds the elements of ``log.entries`` when that is an array; it is empty otherwise.
     """
-    at_once = F.try_variant_get(doc, f"{DOC}.log.entries", _ENTRY_FIELDS)
-    one_by_one = F.transform(entries_of(doc), lambda e: F.struct(
-        jsonx.sub(e, "$.startedDateTime").alias("startedDateTime"),
-        jsonx.sub(e, "$.time").alias("time"), jsonx.sub(e, "$.response").alias("response")))
-    return F.coalesce(at_once, one_by_one)
+    kept = testresults.select(*keep, F.col("har").cast("binary").alias("har"))
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema if f.name != "har")
+    return kept.mapInArrow(read_hars, f"{schema}har_is_null boolean, json_ok boolean, entries array<{ENTRY_TYPE}>")
 
 
-def typed_entries(doc: Column) -> Column:
-    """Entries typed once: start in epoch ms, whether time is a number, time, status.
-
-    Lambdas are evaluated per element without common-subexpression
-    elimination, so each step computes a value once and the next step reads
-    it. A start is read as text whatever its JSON type: no number, boolean
-    or object renders as a valid start.
-    """
-    read = F.transform(_entry_fields(doc), lambda f: F.struct(
-        parse_entry_start_millis(F.try_variant_get(f["startedDateTime"], "$", "string")).alias("start_ms"),
-        F.schema_of_variant(f["time"]).alias("time_type"), f["time"].alias("time"),
-        jsonx.sub(f["response"], "$.status").alias("status_v")))
-    typed = F.transform(read, lambda r: F.struct(
-        r["start_ms"].alias("start_ms"), jsonx.is_number_type(r["time_type"]).alias("time_is_number"),
-        F.when(jsonx.is_number_type(r["time_type"]), F.try_variant_get(r["time"], "$", "bigint")).alias("time_ms"),
-        jsonx.number_as(r["status_v"], "int").alias("status")))
-    return F.transform(typed, lambda x: x.withField(
-        "time_ms", F.when(F.try_add(F.coalesce(x["start_ms"], F.lit(0)), x["time_ms"]).isNotNull(), x["time_ms"])))
+def typed_entries(entries: Column) -> Column:
+    """Entries with their start in epoch ms (null if malformed); a time too long to add to it becomes null."""
+    started = F.transform(entries, lambda e: e.withField("start_ms", parse_entry_start_millis(e["started"])))
+    return F.transform(started, lambda e: e.withField(
+        "time_ms", F.when(F.try_add(F.coalesce(e["start_ms"], F.lit(0)), e["time_ms"]).isNotNull(), e["time_ms"])))
 
 
 def status_class_filter(entries: Column, base: int) -> Column:
@@ -151,10 +92,7 @@ def measure_runs(testresults: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     """
     ids = ("testresult_id", "testcase_id", "datetime_run", *carry)
     parsed = parsed_results(testresults, *ids)
-    typed = parsed.select(
-        *ids, "har_is_null",
-        F.col("doc").isNotNull().alias("json_ok"),
-        typed_entries(F.col("doc")).alias("entries"))
+    typed = barrier(parsed, *[F.col(c) for c in (*ids, "har_is_null", "json_ok")], typed_entries(F.col("entries")).alias("entries"))
     ents = F.col("entries")
     first_start = F.array_min(F.transform(ents, lambda e: e.start_ms))
     last_end = F.array_max(F.transform(ents, entry_end_millis))
@@ -233,31 +171,24 @@ def run_duration_bounds(testresults: DataFrame) -> DataFrame:
 
 def har_entry_counts(testresults: DataFrame) -> DataFrame:
     """Whether each staged HAR is strict JSON and how many entries ``log.entries`` holds."""
-    p = parsed_results(testresults, "testresult_id")
-    ok = F.col("doc").isNotNull()
-    return p.select("testresult_id", ok.alias("parse_ok"),
-                    F.when(ok, F.size(entries_of(F.col("doc")))).alias("entry_count"))
+    return parsed_results(testresults, "testresult_id").select(
+        "testresult_id", F.col("json_ok").alias("parse_ok"), F.when(F.col("json_ok"), F.size("entries")).alias("entry_count"))
 
 
-def har_entries(testresults: DataFrame) -> DataFrame:
+def har_entries(testresults: DataFrame, *keep: str) -> DataFrame:
     """One row per recorded request: position, start, time, status and URL.
 
-    Also carries ``testcase_id`` and the raw entry as ``entry`` (a VARIANT)
-    for callers that read further fields; ``har_entries_view`` projects the
-    documented six columns.
+    Also carries ``testcase_id``, the ``keep`` columns, ``page_no`` (the 1-based place of the entry's page in
+    ``log.pages``) and the timing phases; ``har_entries_view`` projects the documented six columns.
     """
-    p = parsed_results(testresults, "testresult_id", "testcase_id").where(F.col("doc").isNotNull())
-    exploded = p.select("testresult_id", "testcase_id",
-                        F.posexplode(entries_of(F.col("doc"))).alias("position", "entry"))
-    e = F.col("entry")
-    start_ms = parse_entry_start_millis(jsonx.string_value(jsonx.sub(e, "$.startedDateTime")))
+    ids = ("testresult_id", "testcase_id", *keep)
+    exploded = parsed_results(testresults, *ids).select(*ids, F.posexplode("entries").alias("position", "entry"))
+    e, whole = F.col("entry"), F.col("entry.time_ms")
     return exploded.select(
-        "testresult_id", "testcase_id", F.col("position").cast("int").alias("position"),
-        F.timestamp_millis(start_ms).alias("started_at"),
-        jsonx.number_as(jsonx.sub(e, "$.time"), "int").alias("time_ms"),
-        jsonx.number_as(jsonx.sub(e, "$.response.status"), "int").alias("status"),
-        jsonx.string_value(jsonx.sub(e, "$.request.url")).alias("url"),
-        "entry")
+        *ids, F.col("position").cast("int").alias("position"),
+        F.timestamp_millis(parse_entry_start_millis(e["started"])).alias("started_at"),
+        F.when(whole.between(INT_MIN, INT_MAX), whole).cast("int").alias("time_ms"),
+        e["status"].alias("status"), e["url"].alias("url"), e["page_no"].alias("page_no"), *[e[p].alias(p) for p in TIMING_PHASES])
 
 
 def har_entries_view(testresults: DataFrame) -> DataFrame:
@@ -267,18 +198,10 @@ def har_entries_view(testresults: DataFrame) -> DataFrame:
 
 def status_class_counts(testresults: DataFrame) -> DataFrame:
     """Per strictly parsed run, five rows: entries per status class 1xx to 5xx."""
-    p = parsed_results(testresults, "testresult_id").where(F.col("doc").isNotNull())
-    statuses = p.select("testresult_id", F.transform(
-        entries_of(F.col("doc")),
-        lambda e: jsonx.number_as(jsonx.sub(e, "$.response.status"), "int")).alias("statuses"))
-    counts = F.array(*[
-        F.struct(F.lit(b).alias("status_base"), _count_in_class(F.col("statuses"), b).alias("entries"))
-        for b in STATUS_BASES])
-    return statuses.select("testresult_id", F.inline(counts))
-
-
-def _count_in_class(statuses: Column, base: int) -> Column:
-    return F.size(F.filter(statuses, lambda s: (s >= base) & (s < base + 100)))
+    p = parsed_results(testresults, "testresult_id").where("json_ok")
+    counts = F.array(*[F.struct(F.lit(b).alias("status_base"), status_class_count(F.col("entries"), b).alias("entries"))
+                       for b in STATUS_BASES])
+    return p.select("testresult_id", F.inline(counts))
 
 
 def entry_status_histogram(testresults: DataFrame) -> DataFrame:
@@ -325,15 +248,10 @@ def host_error_summary(testresults: DataFrame) -> DataFrame:
         F.avg("time_ms").alias("avg_time_ms"))
 
 
-TIMING_PHASES = ["blocked", "dns", "connect", "wait", "receive"]
-
-
 def host_timing_breakdown(testresults: DataFrame) -> DataFrame:
     """Per request host, the mean of each HAR timing phase (-1, not applicable, left out)."""
     e = _entries_with_host(testresults)
-    phases = {p: jsonx.number_as(jsonx.sub(F.col("entry"), f"$.timings.{p}"), "double")
-              for p in TIMING_PHASES}
-    e = e.select("host", *[F.when(v >= 0, v).alias(p) for p, v in phases.items()])
+    e = e.select("host", *[F.when(F.col(p) >= 0, F.col(p)).alias(p) for p in TIMING_PHASES])
     return e.groupBy("host").agg(
         F.count(F.lit(1)).alias("entries"),
         *[F.avg(p).alias(f"avg_{p}") for p in TIMING_PHASES])

@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import schemas
-from runlens.functions.jsonx import ANY_LENGTH
 from runlens.functions.times import instant
 from runlens.operators import exports, har, health, lookup, maintenance
 from runlens.plans import batch
 from runlens.sources import export, tables
 
+# JSON strings of any length; by default Spark's reader refuses those over 20 million characters.
+ANY_LENGTH = {"maxStringLen": "2147483647"}
 # The instant at which lookup_requests were asked; reports use it as "now".
 ASKED_AT = "2025-11-28 06:00:00"
 # Parameters of the single-test-case lookups: the earliest run wanted.
@@ -48,8 +49,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in as many parts as ``runlens.parse.partitions`` says; as it is scanned when that is unset.
+
+    Parsing HARs is CPU bound. A table of a few large files can come in fewer splits than there are cores; whoever
+    runs the job on such a table may spread its rows. A large table has splits enough, and its text is not to be shuffled.
+    """
+    parts = df.sparkSession.conf.get("runlens.parse.partitions", None)
+    return df.repartition(int(parts)) if parts else df
+
+
 def _results(spark, d):
-    return table(spark, d, "testresults")
+    return spread(table(spark, d, "testresults"))
 
 
 def _stats(spark, d):
@@ -57,7 +68,7 @@ def _stats(spark, d):
 
 
 def _lines(spark, d):
-    return table(spark, d, "export_lines")
+    return spread(table(spark, d, "export_lines"))
 
 
 def _requests(spark, d):

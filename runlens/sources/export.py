@@ -11,13 +11,14 @@ The operators take a lines table ``(file_name, line_no, line)``;
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import schemas
-from runlens.functions import jsonx
+from runlens.functions.strict_json import read_records
 from runlens.functions.times import parse_run_datetime
-from runlens.operators.har import barrier, spread_for_parsing
 
 FIELDS = schemas.EXPORT_RECORD_FIELDS
 
@@ -57,29 +58,17 @@ def _without_trailing_comma(text: Column) -> Column:
 def classify_export_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``kind`` (framing, record or bad_json) and, for records, the seven fields.
 
-    A line is parsed once. A strictly valid body that starts with ``{`` is an
-    object; each field is then taken from the parsed value once, in its own
-    projection, and typed from there.
+    A record is a line that holds one strict JSON object. Its strings are decoded; another value gives its
+    compact JSON text with numbers as they were written, a missing field or JSON null gives null.
     """
     t = _trimmed(F.col("line"))
     framing = (t == "") | (t == "[") | (t == "]")
-    body = _without_trailing_comma(t)
-    parsed = barrier(
-        spread_for_parsing(lines.select("file_name", "line_no", framing.alias("_framing"), body.alias("_body"))),
-        F.col("file_name"), F.col("line_no"), F.col("_framing"),
-        F.col("_body").startswith("{").alias("_brace"),
-        F.when(~F.col("_framing"), jsonx.parse_wrapped(F.col("_body"))).alias("_wrapped"),
-        F.when(~F.col("_framing"), jsonx.nothing_after_value(F.col("_body"))).alias("_after"))
-    w = F.col("_wrapped")
-    is_object = (F.col("_brace") & w.isNotNull() & F.coalesce(F.col("_after"), F.lit(False))
-                 & F.try_variant_get(w, "$[1]", "variant").isNull())
-    values = barrier(
-        parsed, F.col("file_name"), F.col("line_no"),
-        F.when(F.col("_framing"), F.lit("framing")).when(is_object, F.lit("record"))
-        .otherwise(F.lit("bad_json")).alias("kind"),
-        *[F.when(is_object, jsonx.sub(w, f"$[0].{f}")).alias(f"_v_{f}") for f in FIELDS])
-    return values.select(
-        "file_name", "line_no", "kind", *[jsonx.field_text(F.col(f"_v_{f}")).alias(f) for f in FIELDS])
+    bodies = lines.select("file_name", "line_no", framing.alias("framing"),
+                          F.when(~framing, _without_trailing_comma(t)).cast("binary").alias("body"))
+    read = bodies.mapInArrow(partial(read_records, fields=FIELDS), "file_name string, line_no bigint, framing boolean, is_record boolean, "
+                             + ", ".join(f"{f} string" for f in FIELDS))
+    kind = F.when(F.col("framing"), "framing").when(F.col("is_record"), "record").otherwise("bad_json")
+    return read.select("file_name", "line_no", kind.alias("kind"), *FIELDS)
 
 
 def read_result_export(lines: DataFrame) -> DataFrame:

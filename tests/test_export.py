@@ -41,6 +41,13 @@ def test_escapes_are_decoded(spark):
     assert r.id == "rü" and r.har == '{"log":{}}' and r.exitCode is None
 
 
+def test_other_values_keep_their_json_text(spark):
+    line = '{"id": 2.0, "testcaseId": {"b": 1, "a" : [1.50, 1E+2, true, null, "\\u00fc \\" x"]}, "exitCode": 12345678901234567890123, "output": false}'
+    r = export.read_result_export(_lines(spark, [line])).first()
+    assert (r.id, r.testcaseId, r.exitCode, r.output, r.har) == (
+        "2.0", '{"b":1,"a":[1.50,1E+2,true,null,"ü \\" x"]}', "12345678901234567890123", "false", None)
+
+
 def test_later_line_wins_and_replaces_staged_result(spark):
     older = _lines(spark, [_record(id="r1", har='{"v":1}') + ","], "exports/a-20251130T010000Z.json")
     newer = _lines(spark, [_record(id="r1", har='{"v":2}') + ",", _record(id="r2")],

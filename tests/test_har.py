@@ -43,11 +43,14 @@ def test_runs_worked_out_by_hand(spark):
     assert got == {"a": ("2021-07-31", 1620, 1, 0, 1), "b": ("2022-05-09", 900, 0, 1, 0), "c": ("2022-05-09", 7, 2, 0, 0)}
 
 
-def test_strings_of_any_length(spark):
-    text = _har([{**_entry(200, 5, "2021-08-01T00:00:00Z"), "body": "x"}])
-    rows = _results(spark, [("long", "shop", RUN, text)]).withColumn(
-        "har", F.replace("har", F.lit('"x"'), F.concat(F.lit('"'), F.repeat(F.lit("y"), 21_000_000), F.lit('"'))))
-    assert har.run_statistics(rows).select("runtime_milliseconds", "number_of_200").collect() == [(5, 1)]
+@pytest.mark.parametrize("end,reason", [('"}]}}', None), ('"}]}', "bad_json"), ('"}]}} {}', "bad_json"), ('","time":1}]}}', "bad_json")])
+def test_captures_of_140_megabytes(spark, end, reason):
+    entry = json.dumps(_entry(200, 5, "2021-08-01T00:00:00Z"))[:-1]
+    body = F.repeat(F.lit("response body "), 10_000_000)
+    rows = _results(spark, [("long", "shop", RUN, "")]).withColumn(
+        "har", F.concat(F.lit('{"log":{"entries":[' + entry + ',"body":"'), body, F.lit(end)))
+    (run,) = har.measure_runs(rows).select("reason", "runtime_milliseconds", "number_of_200").collect()
+    assert tuple(run) == ((None, 5, 1) if reason is None else (reason, -1, 0))
 
 
 @pytest.mark.parametrize("text", [_har([]), "{}", "[]", "null", ' {"log": {"entries": {"a": 1}}} '])
@@ -58,17 +61,17 @@ def test_runs_without_entries(spark, text):
 
 def test_status_class_boundaries(spark):
     statuses = [0, 199, 200, 299, 300, 399, 400, 499, 500, 599, 600]
-    text = _har([_entry(s, 1, "2017-03-02T06:10:43+01:00") for s in statuses])
+    text = _har([_entry(s, 1, "2024-12-31T23:59:59Z") for s in statuses])
     r = _stats(spark, [("r", "tc", RUN, text)])["r"]
     assert (r.runtime_milliseconds, r.number_of_200, r.number_of_400, r.number_of_500) == (1, 2, 2, 2)
 
 
 def test_number_typing(spark):
     rows = [
-        ("string_status", "tc", RUN, _har([_entry("200", 10, "2017-03-02T06:10:43+01:00")])),
-        ("fraction", "tc", RUN, '{"log":{"entries":[{"startedDateTime":"2017-03-02T06:10:43+01:00",'
+        ("string_status", "tc", RUN, _har([_entry("200", 10, "2024-12-31T23:59:59Z")])),
+        ("fraction", "tc", RUN, '{"log":{"entries":[{"startedDateTime":"2024-12-31T23:59:59Z",'
                                 '"time":10.9,"response":{"status":299.9}}]}}'),
-        ("zulu", "tc", RUN, _har([_entry(200, 5, "2017-03-02T06:10:43Z")])),
+        ("zulu", "tc", RUN, _har([_entry(200, 5, "2024-12-31T23:59:59+00:00")])),
     ]
     got = _stats(spark, rows)
     assert (got["string_status"].runtime_milliseconds, got["string_status"].number_of_200) == (10, 0)
@@ -84,15 +87,15 @@ def test_number_typing(spark):
     ('{"log":{"entries":[]}},1] x', "bad_json"),
     ('{"log":{"entries":[]},"log":{}}', "bad_json"),
     ("{'log': {}}", "bad_json"),
-    (_har([{"startedDateTime": "2017-03-02T06:10:43+01:00", "response": {"status": 200}}]), "bad_entry"),
-    (_har([_entry(200, None, "2017-03-02T06:10:43+01:00")]), "bad_entry"),
-    (_har([_entry(200, "5", "2017-03-02T06:10:43+01:00")]), "bad_entry"),
-    (_har([_entry(200, 5, "2017-03-02 06:10:43+01:00")]), "bad_entry"),
-    (_har([_entry(200, 5, "2017-03-02T06:10:43.1234+01:00")]), "bad_entry"),
-    (_har([_entry(200, 5, "2017-03-02T06:10:43+0100")]), "bad_entry"),
-    (_har([_entry(200, 5, "2017-02-30T06:10:43Z")]), "bad_entry"),
+    (_har([{"startedDateTime": "2020-05-05T10:00:00Z", "response": {"status": 200}}]), "bad_entry"),
+    (_har([_entry(200, None, "2020-05-05T10:00:00Z")]), "bad_entry"),
+    (_har([_entry(200, "5", "2020-05-05T10:00:00Z")]), "bad_entry"),
+    (_har([_entry(200, 5, "2020-05-05 10:00:00Z")]), "bad_entry"),
+    (_har([_entry(200, 5, "2020-05-05T10:00:00.1234Z")]), "bad_entry"),
+    (_har([_entry(200, 5, "2020-05-05T10:00:00+0200")]), "bad_entry"),
+    (_har([_entry(200, 5, "2021-02-29T10:00:00Z")]), "bad_entry"),
     (_har([5]), "bad_entry"),
-    (_har([_entry(200, 3_000_000_000, "2017-03-02T06:10:43Z")]), "overflow"),
+    (_har([_entry(200, 3_000_000_000, "2020-05-05T10:00:00Z")]), "overflow"),
     (None, "missing_field"),
 ])
 def test_rejected_reasons(spark, text, reason):
@@ -101,23 +104,19 @@ def test_rejected_reasons(spark, text, reason):
 
 
 def test_pretty_printed_and_escaped_text_is_valid(spark):
-    text = json.dumps({"log": {"entries": [_entry(204, 7, "2017-03-02T06:10:43.5-05:00")]},
+    text = json.dumps({"log": {"entries": [_entry(204, 7, "2020-05-05T10:00:00.5-05:00")]},
                        "note": "café ☃"}, indent=2)
     r = _stats(spark, [("r", "tc", RUN, text)])["r"]
     assert (r.runtime_milliseconds, r.number_of_200) == (7, 1)
 
 
-def test_entry_order_and_offset_shift_do_not_matter(spark):
-    entries = [_entry(200, 100, "2017-03-02T06:10:43.100+01:00"), _entry(500, 50, "2017-03-02T06:10:44+01:00"),
-               _entry(404, 10, "2017-03-02T06:10:42.900+01:00")]
-    shifted = [_entry(e["response"]["status"], e["time"], e["startedDateTime"][:-6] + "+03:00") for e in entries]
-    rows = [("a", "tc", RUN, _har(entries)), ("b", "tc", RUN, _har(entries[::-1])),
-            ("c", "tc", RUN, _har(shifted))]
-    got = _stats(spark, rows)
-    first = tuple(got["a"][c] for c in schemas.MEASURES)
-    assert first == (1150, 1, 1, 1)
-    assert tuple(got["b"][c] for c in schemas.MEASURES) == first
-    assert tuple(got["c"][c] for c in schemas.MEASURES) == first
+def test_entry_order_and_zone_do_not_matter(spark):
+    """The same three requests, written in reverse and in another time zone."""
+    clock = ["05:30:00.250", "05:30:01.000", "05:29:59.900"]
+    entries = [_entry(status, time, f"2020-07-01T{at}+05:30") for status, time, at in zip([200, 500, 404], [90, 40, 15], clock)]
+    utc = [_entry(200, 90, "2020-07-01T00:00:00.250Z"), _entry(500, 40, "2020-07-01T00:00:01Z"), _entry(404, 15, "2020-06-30T23:59:59.900Z")]
+    got = _stats(spark, [("a", "tc", RUN, _har(entries)), ("b", "tc", RUN, _har(entries[::-1])), ("c", "tc", RUN, _har(utc))])
+    assert {k: tuple(r[c] for c in schemas.MEASURES) for k, r in got.items()} == dict.fromkeys("abc", (1140, 1, 1, 1))
 
 
 def test_counts_never_exceed_entries(spark, sf001):
@@ -154,20 +153,25 @@ def test_matches_plain_python_on_odd_rows(spark, odd_dir):
     _cross_check(spark, odd_dir)
 
 
-def test_har_is_parsed_once(spark, sf001):
+def test_har_is_parsed_once_and_never_shuffled(spark, sf001):
     tr = spark.read.schema(schemas.TESTRESULTS).parquet(f"{sf001}/testresults.parquet")
     plan = har.run_statistics(tr)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("maxStringLen") == 1
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
 def test_public_entry_operators(spark):
-    from runlens.functions import jsonx
-    text = _har([_entry(200, 10, "2017-03-02T06:10:43+01:00"), _entry(404, 15, "2017-03-02T06:10:45.436+01:00"),
-                 _entry("500", 1, "2017-03-02T06:10:44+01:00")])
-    df = spark.createDataFrame([(text,), ('{"log":{"entries":[]}}',)], "har STRING")
-    typed = df.select(har.typed_entries(jsonx.parse_strict(F.col("har"))).alias("e"))
-    got = typed.select(har.run_duration(F.col("e")).alias("d"), har.status_class_count(F.col("e"), 200).alias("c2"),
-                       har.status_class_count(F.col("e"), 400).alias("c4"),
-                       F.size(har.status_class_filter(F.col("e"), 500)).alias("c5")).collect()
+    text = _har([_entry(200, 10, "2020-02-29T23:59:58Z"), _entry(404, 15, "2020-03-01T01:00:00.436+01:00"),
+                 _entry("500", 1, "2020-02-29T23:59:59Z")])
+    runs = har.parsed_results(spark.createDataFrame([(text,), ('{"log":{"entries":[]}}',)], "har STRING"))
+    got = runs.select(har.typed_entries(F.col("entries")).alias("e")).select(
+        har.run_duration(F.col("e")).alias("d"), har.status_class_count(F.col("e"), 200).alias("c2"),
+        har.status_class_count(F.col("e"), 400).alias("c4"), F.size(har.status_class_filter(F.col("e"), 500)).alias("c5")).collect()
     assert [tuple(r) for r in got] == [(2451, 1, 1, 0), (-1, 0, 0, 0)]
+
+
+def test_numbers_beyond_every_type(spark):
+    long, start = "7" * 5000, "2020-01-01T00:00:00Z"
+    rows = [("status", "tc", RUN, '{"log":{"entries":[{"startedDateTime":"%s","time":1e0,"response":{"status":%s}}]}}' % (start, long)),
+            ("time", "tc", RUN, '{"log":{"entries":[{"startedDateTime":"%s","time":1e999999999}]}}' % start)]
+    got = {r.testresult_id: (r.reason, r.runtime_milliseconds) for r in har.measure_runs(_results(spark, rows)).collect()}
+    assert got["status"] == (None, 1) and got["time"][0] == "overflow"

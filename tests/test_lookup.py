@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 
@@ -14,53 +15,58 @@ def now():
 UTC = dt.timezone.utc
 
 
-def _seed(spark, extra=()):
-    runs = [("checkout", dt.datetime(2024, 1, 1, 4, 17, 8, tzinfo=UTC), "run-a", 840),
-            ("checkout", dt.datetime(2024, 1, 1, 5, 17, 8, tzinfo=UTC), "run-b", 840),
-            ("checkout", dt.datetime(2024, 1, 2, 4, 17, 8, tzinfo=UTC), "run-c", 910),
-            ("checkout", dt.datetime(2024, 1, 3, 4, 17, 8, tzinfo=UTC), "run-d", 1270),
-            ("search", dt.datetime(2024, 1, 1, 4, 17, 8, tzinfo=UTC), "run-d", 1270), *extra]
-    rows = [(tc, ts.astimezone(UTC).strftime("%Y-%m-%d"), ts, rid, 31, 7, 2, rt) for tc, ts, rid, rt in runs]
-    return spark.createDataFrame(rows, schemas.STATISTICS)
-
-
-@pytest.mark.parametrize("testcase,min_dt,expected", [
-    ("checkout", None, ["run-d", "run-c", "run-b", "run-a"]),
-    ("checkout", "2024-01-01 04:17:08+0000", ["run-d", "run-c", "run-b", "run-a"]),
-    ("checkout", "2024-01-01 04:17:09+0000", ["run-d", "run-c", "run-b"]),
-    ("checkout", "2024-01-03 04:17:09+0000", []),
-    ("unknown", None, []),
-    ("checkout", "2024-01-02 10:17:08+0600", ["run-d", "run-c"]),
-    ("checkout", "2024-01-11 00:00:00+0000", []),
-])
-def test_seeded_lookups(spark, testcase, min_dt, expected):
-    got = lookup.statistics_lookup(_seed(spark), testcase, min_dt, now()).orderBy("position").collect()
-    assert [r.testresult_id for r in got] == expected
-    assert [r.position for r in got] == list(range(1, len(expected) + 1))
-
-
-@pytest.mark.parametrize("bad", ["foo", "", "2024-01-01T04:17:08+0000", "2024-01-01 04:17:08+01:00",
-                                 "2024-01-01 04:17:08", "2024-02-30 04:17:08+0000"])
+def _table(spark, runs):
+    """Statistics rows for (test case, run time, result id, duration) tuples."""
+    return spark.createDataFrame([(case, f"{at:%Y-%m-%d}", at, result, 12, 3, 1, ms) for case, at, result, ms in runs], schemas.STATISTICS)
+
+
+def _random_runs(seed):
+    """Runs of three test cases at random seconds of the 45 days around the lookups' now."""
+    rng, start = random.Random(seed), dt.datetime(2023, 12, 1, tzinfo=UTC)
+    return [(rng.choice(["cart", "Cart", "feed"]), start + dt.timedelta(seconds=second), f"n{i}", i)
+            for i, second in enumerate(rng.sample(range(45 * 86_400), 150))]
+
+
+def _by_hand(runs, case, bound):
+    """Result ids of a lookup in plain Python: at most 30 days back, through the day of now, newest first."""
+    at_now = dt.datetime(2024, 1, 10, tzinfo=UTC)
+    since = max(at_now - dt.timedelta(days=30), dt.datetime.strptime(bound, "%Y-%m-%d %H:%M:%S%z") if bound else at_now - dt.timedelta(days=99))
+    found = [(at, result) for c, at, result, _ in runs if c == case and since <= at < at_now + dt.timedelta(days=1)]
+    return [result for _, result in sorted(found, reverse=True)]
+
+
+def test_lookups_match_plain_python(spark):
+    runs = _random_runs(4)
+    exact = f"{runs[7][1]:%Y-%m-%d %H:%M:%S%z}"  # the bound itself is included
+    requests = [(case, bound) for case in ("cart", "Cart", "CART") for bound in (None, exact, "2023-12-24 18:00:00-0330", "2024-03-01 00:00:00+0000")]
+    for case, bound in requests:
+        got = lookup.statistics_lookup(_table(spark, runs), case, bound, now()).orderBy("position").collect()
+        assert [r.testresult_id for r in got] == _by_hand(runs, case, bound)
+        assert [r.position for r in got] == list(range(1, len(got) + 1))
+
+
+@pytest.mark.parametrize("bad", ["foo", "", "2024-01-09T08:00:00+0000", "2024-01-09 08:00:00+01:00",
+                                 "2024-01-09 08:00:00", "2024-02-30 08:00:00+0000"])
 def test_invalid_bound_is_an_error_quoting_the_input(spark, bad):
     with pytest.raises(ValueError) as err:
-        lookup.statistics_lookup(_seed(spark), "checkout", bad, now())
+        lookup.statistics_lookup(_table(spark, _random_runs(1)), "cart", bad, now())
     assert str(err.value) == (f"Invalid minTestresultDatetimeRun format. You provided '{bad}', "
                               "use yyyy-MM-dd HH:mm:ssZ (e.g. 2016-01-02 03:04:05+0600)")
-    body = lookup.statistics_lookup_json(_seed(spark), "checkout", bad, now()).first()
+    body = lookup.statistics_lookup_json(_table(spark, _random_runs(1)), "cart", bad, now()).first()
     assert body.status == 400 and json.loads(body.body) == {"message": str(err.value)}
 
 
 def test_thirty_day_limit_is_an_instant(spark):
     inside = ("login", dt.datetime(2023, 12, 11, 0, 0, 0, tzinfo=UTC), "inside", 1)
     outside = ("login", dt.datetime(2023, 12, 10, 23, 59, 59, tzinfo=UTC), "outside", 1)
-    got = lookup.statistics_lookup(_seed(spark, [inside, outside]), "login", None, now()).collect()
+    got = lookup.statistics_lookup(_table(spark, [inside, outside]), "login", None, now()).collect()
     assert [r.testresult_id for r in got] == ["inside"]
 
 
 def test_later_today_is_found_and_tomorrow_is_not(spark):
     today = ("testcase4", dt.datetime(2024, 1, 10, 23, 0, 0, tzinfo=UTC), "today", 1)
     tomorrow = ("testcase4", dt.datetime(2024, 1, 11, 0, 0, 1, tzinfo=UTC), "tomorrow", 1)
-    got = lookup.statistics_lookup(_seed(spark, [today, tomorrow]), "testcase4", None, now()).collect()
+    got = lookup.statistics_lookup(_table(spark, [today, tomorrow]), "testcase4", None, now()).collect()
     assert [r.testresult_id for r in got] == ["today"]
 
 
@@ -78,35 +84,32 @@ def test_json_body_keys_and_format(spark):
 
 
 def test_json_body_of_a_lookup(spark):
-    body = lookup.statistics_lookup_json(_seed(spark), "checkout", "2024-01-02 00:00:00+0000", now()).first()
+    runs = _random_runs(2)
+    body = lookup.statistics_lookup_json(_table(spark, runs), "feed", "2024-01-02 00:00:00+0000", now()).first()
     assert body.status == 200
-    assert [o["testresultId"] for o in json.loads(body.body)] == ["run-d", "run-c"]
-    empty = lookup.statistics_lookup_json(_seed(spark), "unknown", None, now()).first()
+    assert [o["testresultId"] for o in json.loads(body.body)] == _by_hand(runs, "feed", "2024-01-02 00:00:00+0000") != []
+    empty = lookup.statistics_lookup_json(_table(spark, runs), "unknown", None, now()).first()
     assert (empty.status, empty.body) == (200, "[]")
 
 
-def test_bulk_lookup_equals_single_lookups(spark):
-    requests = spark.createDataFrame(
-        [(1, "checkout", None), (2, "checkout", "2024-01-01 04:17:09+0000"), (3, "unknown", None),
-         (4, "checkout", "foo"), (5, "checkout", ""), (6, "checkout", "2024-01-11 00:00:00+0000"),
-         (7, "checkout", None)], schemas.LOOKUP_REQUESTS)
-    stats = _seed(spark)
+def test_bulk_lookup_matches_plain_python(spark):
+    runs, rng = _random_runs(3), random.Random(9)
+    asked = [(i, rng.choice(["cart", "feed", "nobody"]), rng.choice([None, "today", "", f"2023-12-{rng.randint(1, 31):02} 07:00:00+0900", "2030-01-01 00:00:00+0000"]))
+             for i in range(25)]
+    requests, stats = spark.createDataFrame(asked, schemas.LOOKUP_REQUESTS), _table(spark, runs)
     bulk = lookup.bulk_statistics_lookup(stats, requests, now()).collect()
-    for req in requests.collect():
-        mine = sorted((r for r in bulk if r.request_id == req.request_id), key=lambda r: r.position or 0)
-        try:
-            single = lookup.statistics_lookup(stats, req.testcase_id, req.min_datetime, now()).orderBy("position")
-        except ValueError as invalid:
-            assert [(r.position, r.error) for r in mine] == [(None, str(invalid))]
-            continue
-        assert [(r.position, r.testresult_id) for r in mine] == \
-            [(r.position, r.testresult_id) for r in single.collect()]
-    docs = {r.request_id: r for r in lookup.export_statistics_json(stats, requests, now()).collect()}
-    assert docs[3].body == "[]" and docs[6].body == "[]" and docs[4].status == 400
-    assert [o["testresultId"] for o in json.loads(docs[2].body)] == ["run-d", "run-c", "run-b"]
+    documents = {r.request_id: r for r in lookup.export_statistics_json(stats, requests, now()).collect()}
     counts = {r.request_id: (r.rows, r.invalid) for r in lookup.lookup_result_counts(stats, requests, now()).collect()}
-    assert counts == {1: (4, False), 2: (3, False), 3: (0, False), 4: (0, True), 5: (0, True),
-                      6: (0, False), 7: (4, False)}
+    for request, case, bound in asked:
+        mine = sorted((r for r in bulk if r.request_id == request), key=lambda r: r.position or 0)
+        if bound in ("today", ""):
+            assert [r.position for r in mine] == [None] and f"'{bound}'" in mine[0].error
+            assert documents[request].status == 400 and counts[request] == (0, True)
+            continue
+        expected = _by_hand(runs, case, bound)
+        assert [r.testresult_id for r in mine] == expected
+        assert [o["testresultId"] for o in json.loads(documents[request].body)] == expected
+        assert counts[request] == (len(expected), False)
 
 
 def test_day_buckets_newest_first(spark):
@@ -127,19 +130,19 @@ def test_day_buckets_newest_first(spark):
 def test_positions_are_numbered_across_hours(spark):
     base = dt.datetime(2024, 1, 9, 0, 0, 0, tzinfo=UTC)
     extra = [("busy", base + dt.timedelta(minutes=7 * i), f"r{i:03d}", i) for i in range(400)]
-    got = lookup.statistics_since(_seed(spark, extra), "busy", times.instant("2024-01-08 00:00:00"), now())
+    got = lookup.statistics_since(_table(spark, extra), "busy", times.instant("2024-01-08 00:00:00"), now())
     rows = got.orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, 401))
     assert [r.testresult_id for r in rows] == [f"r{i:03d}" for i in reversed(range(400))]
 
 
 def test_near_misses(spark):
-    requests = spark.createDataFrame([(1, " checkout ", None), (2, "SEARCH", None), (3, "checkout", None),
+    at = dt.datetime(2024, 1, 5, tzinfo=UTC)
+    requests = spark.createDataFrame([(1, " basket ", None), (2, "NEWS", None), (3, "basket", None),
                                       (4, "", None), (5, "nothing", None)], schemas.LOOKUP_REQUESTS)
-    got = {r.request_id: (r.candidates, r.suggestion)
-           for r in lookup.lookup_near_misses(requests, _seed(spark)).collect()}
-    assert got == {1: (1, "checkout"), 2: (1, "search")}
-    upper = _seed(spark, [("CHECKOUT", dt.datetime(2024, 1, 5, tzinfo=UTC), "u", 1)])
-    got = {r.request_id: (r.candidates, r.suggestion)
-           for r in lookup.lookup_near_misses(requests, upper).collect()}
-    assert got == {1: (2, "CHECKOUT"), 2: (1, "search")}
+    known = [("basket", at, "b", 1), ("news", at, "n", 1)]
+    got = {r.request_id: (r.candidates, r.suggestion) for r in lookup.lookup_near_misses(requests, _table(spark, known)).collect()}
+    assert got == {1: (1, "basket"), 2: (1, "news")}
+    both = _table(spark, [*known, ("BASKET", at, "u", 1)])
+    got = {r.request_id: (r.candidates, r.suggestion) for r in lookup.lookup_near_misses(requests, both).collect()}
+    assert got == {1: (2, "BASKET"), 2: (1, "news")}

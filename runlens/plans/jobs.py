@@ -340,3 +340,32 @@ def drain_backlog_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats_path = batch.materialize_statistics(spark, _stats(spark, tables_dir))
     staging = batch.materialize_testresults(spark, _results(spark, tables_dir))
     return batch.drain_backlog_rounds(spark, _lines(spark, tables_dir), staging, stats_path).statistics
+
+
+def repair_day_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.repair_day_buckets(spark, batch.materialize_statistics(spark, _stats(spark, tables_dir)))
+
+
+def drain_while_importing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What staging holds when export files were imported between a drain's save and its purge."""
+    stats_path = batch.materialize_statistics(spark, _stats(spark, tables_dir))
+    staging = batch.materialize_testresults(spark, _results(spark, tables_dir))
+    saved = batch.save_statistics(spark, staging, stats_path)
+    batch.import_exports(spark, _lines(spark, tables_dir), staging)
+    tables.purge_consumed(spark, staging, saved.snapshot)
+    return tables.staged_results(spark, staging).select("testresult_id", "testcase_id", "datetime_run", "har")
+
+
+def strict_statistics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the strict batch failed, on how many runs, and the size of both tables afterwards."""
+    stats_path = batch.materialize_statistics(spark, _stats(spark, tables_dir))
+    staging = batch.materialize_testresults(spark, _results(spark, tables_dir))
+    try:
+        batch.compute_statistics_and_drain(spark, staging, stats_path, strict=True)
+        bad_runs = 0
+    except batch.UnreadableEntry as error:
+        bad_runs = error.runs
+    staged = tables.staged_backlog(spark, staging).count()
+    return tables.read_statistics(spark, stats_path).agg(
+        F.lit(bad_runs > 0).alias("failed"), F.lit(bad_runs).cast("bigint").alias("bad_runs"),
+        F.count("*").alias("statistics_rows"), F.lit(staged).cast("bigint").alias("staged_rows"))

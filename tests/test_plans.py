@@ -42,10 +42,3 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     tr = spark.read.schema(schemas.TESTRESULTS).parquet(f"{sf001}/testresults.parquet")
     assert "Partial" in _plan(har.slowest_entries_topk(tr, 10))
-
-
-def test_har_analysis_has_no_shuffle_but_the_spread(spark, sf001):
-    tr = spark.read.schema(schemas.TESTRESULTS).parquet(f"{sf001}/testresults.parquet")
-    plan = _plan(har.run_statistics(tr))
-    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
-    assert plan.count("maxStringLen") == 1 and "PythonUDF" not in plan

@@ -83,13 +83,14 @@ def run_duration(entries: Column) -> Column:
         - F.array_min(F.transform(entries, lambda e: e.start_ms)))
 
 
-def measure_runs(testresults: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def measure_runs(testresults: DataFrame, carry: tuple[str, ...] = (), keep_entries: bool = False) -> DataFrame:
     """Every staged run with its measures and, for runs that give no row, the reason.
 
     Columns: testresult_id, testcase_id, datetime_run, the ``carry`` columns,
     reason, entry_count, first_start_ms, last_end_ms, sum_time_ms,
-    number_of_200/400/500, runtime_milliseconds.
+    number_of_200/400/500, runtime_milliseconds and, if asked for, the typed ``entries``.
     """
+    kept = ["entries"] if keep_entries else []
     ids = ("testresult_id", "testcase_id", "datetime_run", *carry)
     parsed = parsed_results(testresults, *ids)
     typed = barrier(parsed, *[F.col(c) for c in (*ids, "har_is_null", "json_ok")], typed_entries(F.col("entries")).alias("entries"))
@@ -97,7 +98,7 @@ def measure_runs(testresults: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     first_start = F.array_min(F.transform(ents, lambda e: e.start_ms))
     last_end = F.array_max(F.transform(ents, entry_end_millis))
     measured = typed.select(
-        *ids, "har_is_null", "json_ok",
+        *ids, *kept, "har_is_null", "json_ok",
         F.size(ents).alias("entry_count"),
         F.exists(ents, lambda e: e.start_ms.isNull() | ~e.time_is_number).alias("bad_entry"),
         F.exists(ents, lambda e: e.time_is_number & e.time_ms.isNull()).alias("huge_time"),
@@ -124,7 +125,7 @@ def measure_runs(testresults: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         "number_of_200", "number_of_400", "number_of_500",
         F.when(F.col("entry_count") == 0, F.lit(-1))
         .otherwise(F.when((span <= INT_MAX) & (span >= INT_MIN), span).cast("int"))
-        .alias("runtime_milliseconds"))
+        .alias("runtime_milliseconds"), *kept)
 
 
 def to_statistics_rows(measured: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -255,3 +256,28 @@ def host_timing_breakdown(testresults: DataFrame) -> DataFrame:
     return e.groupBy("host").agg(
         F.count(F.lit(1)).alias("entries"),
         *[F.avg(p).alias(f"avg_{p}") for p in TIMING_PHASES])
+
+
+def page_step_breakdown(testresults: DataFrame) -> DataFrame:
+    """Per test case and page of its scenario: runs, requests, failed requests and the typical time the page took.
+
+    Over the runs that give a statistics row. ``page_no`` is the page's place in the HAR's list of pages; requests of no page
+    are left out. A run's time on a page is the span of its requests there, taken inside the parsed row; the lower median over runs is
+    found among the counted distinct spans, so each HAR is read once and only small rows are shuffled.
+    """
+    runs = measure_runs(testresults, keep_entries=True).where(F.col("reason").isNull()).select(
+        "testcase_id", F.filter("entries", lambda e: e.page_no.isNotNull()).alias("entries"))
+
+    def step(page):
+        return F.filter("entries", lambda e: e.page_no == page)
+
+    pages = F.array_distinct(F.transform("entries", lambda e: e.page_no))
+    steps = runs.select("testcase_id", F.inline(F.transform(pages, lambda p: F.struct(
+        p.alias("page_no"), F.size(step(p)).alias("requests"),
+        F.size(F.filter(step(p), lambda e: e.status.between(400, 599))).alias("errors"), run_duration(step(p)).alias("span")))))
+    page = ["testcase_id", "page_no"]
+    counted = steps.groupBy(*page, "span").agg(F.count("*").alias("n"), F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    upto = F.sum("n").over(Window.partitionBy(*page).orderBy("span"))
+    middle = F.ceil(F.sum("n").over(Window.partitionBy(*page)) / 2)
+    return counted.withColumn("median", F.when((upto - F.col("n") < middle) & (middle <= upto), F.col("span"))).groupBy(*page).agg(
+        F.sum("n").alias("runs"), F.sum("requests").alias("requests"), F.sum("errors").alias("error_requests"), F.max("median").alias("median_span_ms"))

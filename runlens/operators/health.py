@@ -9,6 +9,9 @@ test case never lands in a single task.
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,6 +159,65 @@ def failure_streaks(statistics: DataFrame, min_runs: int = 3) -> DataFrame:
         "testcase_id", "streak_start", "streak_end", "runs", "total_500")
 
 
+def outage_incidents(statistics: DataFrame) -> DataFrame:
+    """Failure streaks that overlap in time, of whatever test cases, merged into incidents.
+
+    A streak opens a new incident when it starts after every earlier streak has ended. How far earlier streaks reach
+    is a running maximum, taken within each hour and carried over from the hours before, so no task sorts all streaks.
+    """
+    order = [F.col("streak_start"), F.col("streak_end"), F.col("testcase_id")]
+    hour = sequence.hour_chunk("streak_start")
+    reached = sequence.greatest_before(failure_streaks(statistics), [], order, hour, "streak_end", "_reached")
+    opens = F.col("_reached").isNull() | (F.col("streak_start") > F.col("_reached"))
+    marked = sequence.last_marked_before(reached, [], order, hour, opens, F.col("streak_start"), "incident_start")
+    return marked.groupBy("incident_start").agg(
+        F.max("streak_end").alias("incident_end"), F.countDistinct("testcase_id").alias("testcases"),
+        F.count("*").alias("streaks"), F.sum("runs").alias("runs"), F.sum("total_500").alias("total_500"))
+
+
+def prefix_medians(values: list[int]) -> list[tuple[int, int]]:
+    """For the first 1, 2, ... values: their lower median and the sum of their distances from it."""
+    low, high, sums, found = [], [], [0, 0], []  # heaps of the lower half (negated) and the upper half
+    for value in values:
+        moved = -heapq.heappushpop(low, -value)  # the greatest of the lower half and the new value
+        sums[0] += value - moved
+        heapq.heappush(high, moved)
+        sums[1] += moved
+        if len(high) > len(low):
+            moved = heapq.heappop(high)
+            heapq.heappush(low, -moved)
+            sums = [sums[0] + moved, sums[1] - moved]
+        median = -low[0]
+        found.append((median, median * (len(low) - len(high)) - sums[0] + sums[1]))
+    return found
+
+
+def _best_splits(batches):
+    """For each series of (day, value) in day order, the split whose sides lie closest to their medians."""
+    for batch in batches:
+        rows = []
+        for case, series in zip(batch.column("testcase_id").to_pylist(), batch.column("series").to_pylist(), strict=True):
+            values = [point["value"] for point in series]
+            before, after = prefix_medians(values), prefix_medians(values[::-1])[::-1]
+            at = min(range(1, len(values)), key=lambda i: before[i - 1][1] + after[i][1])
+            rows.append({"testcase_id": case, "shift_day": series[at]["day"], "days_before": at, "days_after": len(values) - at,
+                         "before_ms": before[at - 1][0], "after_ms": after[at][0]})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("testcase_id", pa.string()), ("shift_day", pa.string()), ("days_before", pa.int64()),
+                                                          ("days_after", pa.int64()), ("before_ms", pa.int32()), ("after_ms", pa.int32())]))
+
+
+def duration_level_shift(statistics: DataFrame) -> DataFrame:
+    """Per test case, the day from which its usual duration differs most clearly from before, and both levels.
+
+    A day's value is the lower median of its durations; the best split of the days leaves the least sum of distances from the
+    lower median of either side, the earliest of equal ones. A series has one value a day, so it stays small however many runs there are.
+    """
+    runs = statistics.where(F.col("runtime_milliseconds") >= 0).select("testcase_id", day_bucket(RUN).alias("day"), "runtime_milliseconds")
+    daily = quantiles.nearest_rank(runs, ["testcase_id", "day"], "runtime_milliseconds", {"value": quantiles.lower_median_rank()})
+    series = daily.groupBy("testcase_id").agg(F.array_sort(F.collect_list(F.struct("day", "value"))).alias("series")).where(F.size("series") > 1)
+    return series.mapInArrow(_best_splits, "testcase_id string, shift_day string, days_before bigint, days_after bigint, before_ms int, after_ms int")
+
+
 def run_gaps(statistics: DataFrame, min_runs: int = 10, factor: int = 3) -> DataFrame:
     """Gaps between consecutive runs longer than ``factor`` times the test case's median gap."""
     rows = statistics.select("testcase_id", "day_bucket", RUN)
@@ -359,3 +421,34 @@ SELECT agg.testcase_id, runs, error_runs, empty_runs, 1 - error_runs / runs AS a
        last_run, median_runtime_ms
 FROM agg LEFT JOIN med USING (testcase_id)
 """
+
+OUTAGE_INCIDENTS_SQL = f"""
+WITH streaks AS ({FAILURE_STREAKS_SQL}),
+reached AS (
+  SELECT *, MAX(streak_end) OVER (ORDER BY streak_start, streak_end, testcase_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM streaks),
+numbered AS (
+  SELECT *, COUNT(*) FILTER (WHERE reached IS NULL OR streak_start > reached)
+              OVER (ORDER BY streak_start, streak_end, testcase_id ROWS UNBOUNDED PRECEDING) AS incident FROM reached)
+SELECT MIN(streak_start) AS incident_start, MAX(streak_end) AS incident_end, COUNT(DISTINCT testcase_id) AS testcases,
+       COUNT(*) AS streaks, CAST(SUM(runs) AS BIGINT) AS runs, CAST(SUM(total_500) AS BIGINT) AS total_500
+FROM numbered GROUP BY incident
+"""
+
+DURATION_LEVEL_SHIFT_SQL = """
+WITH daily AS (
+  SELECT testcase_id, strftime(timezone('UTC', testresult_datetime_run), '%Y-%m-%d') AS day,
+         quantile_disc(runtime_milliseconds, 0.5) AS ms
+  FROM statistics WHERE runtime_milliseconds >= 0 GROUP BY ALL),
+splits AS (
+  SELECT testcase_id, day, COUNT(*) OVER earlier AS days_before, COUNT(*) OVER later AS days_after,
+         quantile_disc(ms, 0.5) OVER earlier AS before_ms, quantile_disc(ms, 0.5) OVER later AS after_ms
+  FROM daily
+  WINDOW earlier AS (PARTITION BY testcase_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         later AS (PARTITION BY testcase_id ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+costs AS (
+  SELECT s.*, SUM(ABS(d.ms - IF(d.day < s.day, s.before_ms, s.after_ms))) AS cost
+  FROM splits s JOIN daily d USING (testcase_id) WHERE s.days_before > 0 GROUP BY ALL)
+SELECT testcase_id, day AS shift_day, days_before, days_after, before_ms, after_ms
+FROM costs QUALIFY ROW_NUMBER() OVER (PARTITION BY testcase_id ORDER BY cost, day) = 1
+"""

@@ -121,6 +121,10 @@ def host_timing_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return har.host_timing_breakdown(_results(spark, tables_dir))
 
 
+def page_step_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return har.page_step_breakdown(_results(spark, tables_dir))
+
+
 def har_parse_rate_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time the HAR analysis of the whole staging table: MB parsed per second per core."""
     results = _results(spark, tables_dir)
@@ -195,6 +199,14 @@ def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.failure_streaks(_stats(spark, tables_dir))
 
 
+def outage_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.outage_incidents(_stats(spark, tables_dir))
+
+
+def duration_level_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.duration_level_shift(_stats(spark, tables_dir))
+
+
 def run_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.run_gaps(_stats(spark, tables_dir))
 

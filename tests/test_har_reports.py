@@ -6,6 +6,7 @@ import pytest
 
 from runlens import schemas
 from runlens.operators import har
+from runlens.plans import jobs
 from tests import har_by_hand as ref
 
 
@@ -122,3 +123,25 @@ def test_sum_vs_span_and_bounds(spark, staged):
                       for r in har.run_duration_bounds(tr).collect()}
         assert {k: v[:2] for k, v in got_bounds.items()} == want_bounds
         assert all(v[2] - v[0] == v[1] for v in got_bounds.values())
+
+
+def test_page_steps_match_plain_python(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        results, runs = jobs.table(spark, folder, "testresults"), {}
+        for r in results.collect():
+            if ref.measure(r.testresult_id, r.testcase_id, r.datetime_run, r.har)[0] is not None:
+                continue
+            document, steps = ref.strict_json(r.har), {}
+            entries = ref.entries_of(document)
+            pages = document["log"].get("pages") if entries else []
+            ids = [p.get("id") if isinstance(p, dict) else None for p in pages] if isinstance(pages, list) else []
+            for e in entries:
+                if isinstance(e.get("pageref"), str) and e["pageref"] in ids:
+                    start = ref.start_ms(e["startedDateTime"])
+                    steps.setdefault(ids.index(e["pageref"]) + 1, []).append((start, start + int(e["time"]), ref.status_of(e) or 0))
+            for page, found in steps.items():
+                runs.setdefault((r.testcase_id, page), []).append(
+                    (max(f[1] for f in found) - min(f[0] for f in found), len(found), sum(400 <= f[2] < 600 for f in found)))
+        expected = {(*key, len(found), sum(f[1] for f in found), sum(f[2] for f in found), sorted(f[0] for f in found)[(len(found) + 1) // 2 - 1])
+                    for key, found in runs.items()}
+        assert {tuple(r) for r in har.page_step_breakdown(results).collect()} == expected != set()

@@ -18,6 +18,8 @@ CASES = {
     "duration_percentiles_exact": health.DURATION_PERCENTILES_EXACT_SQL,
     "latest_n_runs": health.LATEST_N_RUNS_SQL,
     "failure_streaks": health.FAILURE_STREAKS_SQL,
+    "outage_incidents": health.OUTAGE_INCIDENTS_SQL,
+    "duration_level_shift": health.DURATION_LEVEL_SHIFT_SQL,
     "run_gaps": health.RUN_GAPS_SQL,
     "slow_runs_vs_trailing_median": health.SLOW_RUNS_VS_TRAILING_MEDIAN_SQL,
     "testcase_health_30d": health.TESTCASE_HEALTH_30D_SQL,

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from runlens.operators import quantiles, sequence
+from runlens.operators import health, quantiles, sequence
 
 
 def _data(spark, seed=7):
@@ -64,3 +64,14 @@ def test_nearest_rank_matches_sorting(spark):
         assert got[g].p50 == vs[-(-50 * n // 100) - 1]
         assert got[g].p95 == vs[-(-95 * n // 100) - 1]
         assert got[g].med == vs[(n + 1) // 2 - 1]
+
+
+def test_medians_of_all_prefixes_match_sorting():
+    rng = random.Random(8)
+    for length in (1, 2, 3, 40):
+        values = [rng.randint(0, 12) for _ in range(length)]
+        expected = []
+        for n in range(1, length + 1):
+            median = sorted(values[:n])[(n + 1) // 2 - 1]
+            expected.append((median, sum(abs(v - median) for v in values[:n])))
+        assert health.prefix_medians(values) == expected

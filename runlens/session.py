@@ -80,3 +80,13 @@ def remove_work_path(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
     _MADE.discard(path)
+
+
+def remove_landed_files(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Delete files of a landing folder named by ``new_work_path`` in this process; do nothing in any other folder."""
+    if folder not in _MADE:
+        return
+    jvm = spark.sparkContext._jvm
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)

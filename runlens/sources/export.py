@@ -6,14 +6,14 @@ keeps files splittable, unlike a multi-line JSON read, and lets every line
 be accounted for: framing, a record, or a rejected line with a reason.
 
 The operators take a lines table ``(file_name, line_no, line)``;
-``read_export_text`` builds one from text files.
+``read_export_text`` builds one from a folder of text files.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens import schemas
@@ -23,24 +23,35 @@ from runlens.functions.times import parse_run_datetime
 FIELDS = schemas.EXPORT_RECORD_FIELDS
 
 
+def name_in_folder(spark: SparkSession, path: Column, folder: str) -> Column:
+    """A file's path below ``folder``; the whole path of a file elsewhere."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    at = F.locate(root, path)
+    return F.when(at > 0, path.substr(at + len(root), F.length(path))).otherwise(path)
+
+
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of text read in splits; ``raw`` has file_name, ``_block`` (the split's first byte) and line.
+
+    Files stay splittable: a line's number is its place in its split plus the lines of the splits before it, which come from
+    a count with one row per split. The text itself is never shuffled or gathered.
+    """
+    placed = raw.withColumn("_pos", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "_block", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    return placed.join(starts, ["file_name", "_block"]).select(
+        "file_name", (F.col("_pos") + F.col("_start")).alias("line_no"), "line")
+
+
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of export text files as ``(file_name, line_no, line)``.
-
-    Files stay splittable. ``line_no`` orders the lines of a file without one
-    task reading the whole file: it is the split's byte offset plus the
-    line's index within the split. Every line takes at least one byte, so
-    the values grow with the line number and never collide, though they are
-    not the line numbers themselves. The index comes from a small per-split
-    aggregate (one row per split), so the text itself is never shuffled.
+    """Lines of the export files in a folder, sub-folders included, as ``(file_name, line_no, line)``; names are relative to it.
+
+    Fails if the path cannot be read.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"))
-    firsts = raw.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"))
-    return raw.join(firsts, ["file_name", "_block"]).select(
-        "file_name", (F.col("_block") + F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line")
+    return numbered_lines(spark.read.option("recursiveFileLookup", "true").text(path).select(
+        name_in_folder(spark, F.col("_metadata.file_path"), path).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line")))
 
 
 # White space trimmed from both ends of a line: space, tab, LF, VT, FF, CR.

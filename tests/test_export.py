@@ -73,6 +73,4 @@ def test_text_files_keep_line_order_across_splits(spark, tmp_path):
     for r in lines:
         by_file.setdefault(r.file_name.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
     for name, expected in (("exports-20251130T010000Z.json", small), ("exports-20251130T020000Z.json", big)):
-        got = sorted(by_file[name])
-        assert [line for _, line in got] == expected
-        assert len({n for n, _ in got}) == len(got)
+        assert sorted(by_file[name]) == list(enumerate(expected, start=1))

@@ -28,9 +28,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
 
-# Documents unseen so far that are taken to hold a value without a given word, and the word without the value:
-# a pair seen once is judged too, but counts for less than one seen often.
-UNSEEN = 0.25
+# Documents unseen so far that are taken to hold a word without the value beside it: a word seen
+# once is judged too, but counts for less than one always seen with the same value.
+UNSEEN = 0.2
 GENERALISE, REMOVE = 0.8, 0.9
 # Word counts a task holds before it passes them on.
 HELD = 500_000
@@ -131,9 +131,10 @@ def _word_documents(batches):
     yield held()
 
 
-def disclosing_words(holders: DataFrame, documents: DataFrame, total: int) -> DataFrame:
-    """``row_key, word, npmi``: how strongly a word of a document reveals one of its protected values.
+def disclosing_words(holders: DataFrame, documents: DataFrame, least: float) -> DataFrame:
+    """``row_key, word, chance``: how surely a word of a document tells one of its protected values, from ``least`` on.
 
+    That is the share of all documents with the word that hold the value too, so documents without the word do not matter.
     ``holders`` has ``row_key, copies, values, places``. Values that stand in exactly the same documents are
     judged as one, so a long list of addresses is not paired with every word beside it.
     """
@@ -142,15 +143,13 @@ def disclosing_words(holders: DataFrame, documents: DataFrame, total: int) -> Da
                                      F.sum(F.xxhash64("row_key").cast("decimal(38,0)")).alias("rows"))
     held = held.join(same, "value").select("row_key", "copies", "n_value", "rows").distinct()
     beside = held.join(holders.select("row_key", F.explode("places.word").alias("word")), "row_key")
-    pairs = beside.groupBy("n_value", "rows", "word").agg(F.sum("copies").alias("n_both"))
+    pairs = written(beside.groupBy("n_value", "rows", "word").agg(F.sum("copies").alias("n_both")), "word-pairs")
     words = documents.select("text").mapInArrow(_word_documents, "word string, n bigint")
-    words = (words.join(holders.select(F.explode("places.word").alias("word")).distinct(), "word", "left_semi")
-             .groupBy("word").agg(F.sum("n").alias("n_word")))
-    share = F.col("n_both") / F.lit(float(max(total, 1)))
-    apart = (F.col("n_value") + UNSEEN) * (F.col("n_word") + UNSEEN)
-    npmi = F.when(share >= 1, 0.0).otherwise(F.log(F.col("n_both") * float(max(total, 1)) / apart) / -F.log(share))
-    judged = pairs.join(words, "word").select("n_value", "rows", "word", npmi.alias("npmi"))
-    return beside.join(judged, ["n_value", "rows", "word"]).groupBy("row_key", "word").agg(F.max("npmi").alias("npmi"))
+    words = written(words.join(holders.select(F.explode("places.word").alias("word")).distinct(), "word", "left_semi")
+                    .groupBy("word").agg(F.sum("n").alias("n_word")), "word-counts")
+    judged = pairs.join(words, "word").select("n_value", "rows", "word", (F.col("n_both") / (F.col("n_word") + UNSEEN)).alias("chance"))
+    return beside.join(judged.where(F.col("chance") >= least), ["n_value", "rows", "word"]).groupBy("row_key", "word").agg(
+        F.max("chance").alias("chance"))
 
 
 def _merged(batches):
@@ -177,8 +176,8 @@ def disclosures(documents: DataFrame, generalise: float = GENERALISE, remove: fl
     found = written(texts.mapInArrow(_found, BASE), "personal")
     holders = written(found.where(F.size("values") > 0).groupBy("row_key")
                       .agg(F.count("*").alias("copies"), F.first("values").alias("values"), F.first("places").alias("places")), "holders")
-    kinds = (disclosing_words(holders, texts, found.count()).where(F.col("npmi") >= generalise)
-             .select("row_key", "word", F.when(F.col("npmi") >= remove, "remove").otherwise("generalise").alias("kind")))
+    kinds = written(disclosing_words(holders, texts, min(generalise, remove)).select(
+        "row_key", "word", F.when(F.col("chance") >= remove, "remove").otherwise("generalise").alias("kind")), "disclosing-words")
     places = holders.select("row_key", F.explode("places").alias("p")).select("row_key", "p.word", "p.spans")
     more = kinds.join(places, ["row_key", "word"]).groupBy("row_key").agg(F.collect_list(F.struct("kind", "spans")).alias("more"))
     columns = "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base string, more array<struct<kind:string,spans:string>>"

@@ -9,6 +9,8 @@ whole epochs and, for the rest, the first documents of a seeded order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ STEP_BITS = 12
 
 def order_key(seed: int) -> Column:
     """A document's place in the seeded order of its source."""
-    return F.xxhash64("doc_id", F.lit(seed))
+    return F.xxhash64("row.doc_id", F.lit(seed))
 
 
 def _word_count(text: Column) -> Column:
@@ -55,10 +57,13 @@ def shared_out(children: DataFrame, parents: list[str], child: str) -> DataFrame
 def source_budgets(supplies: DataFrame, weights: dict[str, dict[str, float]], share: float, epochs: int) -> DataFrame:
     """``domain, lang, source, tokens, budget``; supplies has the tokens of every source."""
     total = float((supplies.agg(F.sum("tokens")).first()[0] or 0) * share)
+    # What a weight of 0 shuts out is no room of the levels above it.
+    usable = reduce(Column.__and__, [_weight(weights.get(level, {}), F.col(level)) > 0 for level in LEVELS])
+    supplies = supplies.withColumn("usable", F.when(usable, F.col("tokens")).otherwise(0))
     budgets = None
     for depth, level in enumerate(LEVELS):
         above, own = LEVELS[:depth], LEVELS[:depth + 1]
-        children = supplies.groupBy(*own).agg(F.sum("tokens").alias("tokens"), (F.sum("tokens") * float(epochs)).alias("room"))
+        children = supplies.groupBy(*own).agg(F.sum("tokens").alias("tokens"), (F.sum("usable") * float(epochs)).alias("room"))
         children = children.join(budgets, above) if above else children.withColumn("of_parent", F.lit(total))
         budgets = shared_out(children.withColumn("weight", _weight(weights.get(level, {}), F.col(level))), above, level)
         budgets = budgets.select(*own, "tokens", F.col("budget").alias("of_parent"))
@@ -68,17 +73,17 @@ def source_budgets(supplies: DataFrame, weights: dict[str, dict[str, float]], sh
 
 
 def with_branches(documents: DataFrame, domain: Column) -> DataFrame:
-    """``doc_id`` and the branch of every document; null parts count as 'unknown'."""
+    """Every document as one column ``row``, and its ``branch``; null parts count as 'unknown'."""
     unknown = F.lit("unknown")
-    return documents.select("*", F.struct(F.coalesce(domain.cast("string"), unknown).alias("domain"),
-                                          F.coalesce(F.col("lang").cast("string"), unknown).alias("lang"),
-                                          F.coalesce(F.col("source").cast("string"), unknown).alias("source")).alias("branch"))
+    return documents.select(F.struct("*").alias("row"), F.struct(
+        F.coalesce(domain.cast("string"), unknown).alias("domain"), F.coalesce(F.col("lang").cast("string"), unknown).alias("lang"),
+        F.coalesce(F.col("source").cast("string"), unknown).alias("source")).alias("branch"))
 
 
 def cuts(documents: DataFrame, domain: Column, weights: dict[str, dict[str, float]], share: float, epochs: int,
          seed: int) -> DataFrame:
     """``domain, lang, source, passes, last_key``: whole epochs of a source, and where its prefix ends."""
-    rows = written(with_branches(documents, domain).select("branch.*", order_key(seed).alias("key"), _word_count(F.col("text")).alias("tokens")),
+    rows = written(with_branches(documents, domain).select("branch.*", order_key(seed).alias("key"), _word_count(F.col("row.text")).alias("tokens")),
                    "token-counts").withColumn("step", F.shiftright("key", 64 - STEP_BITS))
     steps = written(rows.groupBy(*LEVELS, "step").agg(F.sum("tokens").alias("tokens")), "token-steps")
     budgets = source_budgets(steps.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), weights, share, epochs)
@@ -100,9 +105,11 @@ def cuts(documents: DataFrame, domain: Column, weights: dict[str, dict[str, floa
 
 
 def mixed(documents: DataFrame, domain: Column, weights: dict[str, dict[str, float]], share: float = 1.0, epochs: int = 4,
-          seed: int = 0) -> DataFrame:
+          seed: int = 0, copies: str = "copies") -> DataFrame:
     """The documents chosen, with all their columns and ``copies``, the times each is to be used.
 
+    A document's own column of that name is left out; ``copies`` may give another name.
+
     The budget is ``share`` of all words. ``weights`` names the relative weight of values of domain, lang and
     source; others weigh 1. Null languages and sources are sources of their own, 'unknown'; null texts have no
     words and are chosen with the documents around them. Documents with equal ids are chosen together. An empty table
@@ -110,9 +117,9 @@ def mixed(documents: DataFrame, domain: Column, weights: dict[str, dict[str, flo
     """
     found = cuts(documents, domain, weights, share, epochs, seed)
     chosen = found.select(F.struct(*LEVELS).alias("branch"), "passes", "last_key")
-    copies = F.col("passes") + F.coalesce(order_key(seed) <= F.col("last_key"), F.lit(False)).cast("int")
-    return (with_branches(documents, domain).join(chosen, "branch").withColumn("copies", copies)
-            .where("copies > 0").select(*documents.columns, "copies"))
+    times = F.col("passes") + F.coalesce(order_key(seed) <= F.col("last_key"), F.lit(False)).cast("int")
+    return (with_branches(documents, domain).join(chosen, "branch").withColumn("times", times).where("times > 0")
+            .select(*[F.col(f"row.`{c}`") for c in documents.columns if c.lower() != copies.lower()], F.col("times").alias(copies)))
 
 
 # Sources by domain, and the weights of the training mix.

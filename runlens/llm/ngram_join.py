@@ -147,7 +147,7 @@ def _block_links(batches, percent: int):
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def candidate_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
+def candidate_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``set_key, component``: any two similar sets that share a signature are together in at least one group.
 
     Of the sets with one signature, the first is the centre. Those that are not even half similar to it
@@ -161,12 +161,14 @@ def candidate_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
     b = sets.select(F.col("set_key").alias("b"), short.alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     centre = F.expr("first(set_key) OVER (PARTITION BY sig ORDER BY xxhash64(set_key), set_key)")
+    # What is similar to a set close to the centre is at least this similar to the centre, less a margin for chance matches.
+    nearly = min(CLOSE - 0.25, CLOSE + percent / 100 - 1 - 0.02)
     links, left, before = None, shared.count(), None
     while before is None or 0 < 2 * left <= before:
         starred = shared.select("sig", F.col("set_key").alias("b"), centre.alias("a")).where("a <> b")
         near = written(starred.select("a", "b").distinct().join(a, "a").join(b, "b").withColumn("both", both)
                        .select("a", "b", (F.col("both") / (F.size("of_a") + F.size("of_b") - F.col("both"))).alias("similarity")), "stars")
-        close = near.where(f"similarity >= {CLOSE - 0.25}").select("a", "b")
+        close = near.where(f"similarity >= {nearly}").select("a", "b")
         links = links.unionByName(close) if links else close
         apart = starred.join(near.where(f"similarity < {CLOSE}"), ["a", "b"]).select("sig", F.col("b").alias("set_key"))
         # Equal groups under several signatures have one name.
@@ -214,7 +216,7 @@ def similar_sets(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     sets = written(texts.join(wanted, "doc_id").mapInArrow(partial(_set_rows, n=n), "set_key bigint, items array<bigint>")
                    .dropDuplicates(["set_key"]), "sets")
 
-    pairs = in_blocks(candidate_groups(shared, sets).join(sets, "set_key"))
+    pairs = in_blocks(candidate_groups(shared, sets, percent).join(sets, "set_key"))
     groups = components(pairs.mapInArrow(partial(_block_links, percent=percent), "a bigint, b bigint"))
 
     classes = profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm.linear import fit, sigmoid
-from runlens.llm.tables import table, written
+from runlens.llm.tables import free_name, table, written
 from runlens.llm.words import mix, ngrams, word_hashes
 
 # Documents the scorer is fitted on, in the order of a hash of their id; hashed pattern slots.
@@ -124,18 +124,17 @@ def scorer(documents: DataFrame) -> np.ndarray:
     return fit(np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(len(rows), -1), good, ridge=1e-5)
 
 
-def scored(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``documents`` with a column score, from 0 (junk) to 1 (good); null texts count as empty."""
-    names = [c for c in documents.columns if c not in ("text", "score")]
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*names, "text").schema)
-    return documents.select(*names, "text").mapInArrow(partial(_scores, weights=weights), f"{types}, score double")
+def scored(documents: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
+    """``documents`` with a column ``name``, from 0 (junk) to 1 (good); null texts count as empty."""
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    return documents.mapInArrow(partial(_scores, weights=weights, name=name), f"{types}, `{name}` double")
 
 
-def _scores(batches, weights: np.ndarray):
+def _scores(batches, weights: np.ndarray, name: str):
     for batch in batches:
         text = batch.column("text").cast(pa.binary())
         scores = [float(sigmoid(patterns(t) @ weights[:-1] + weights[-1])) for t in text.to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, name])
 
 
 def quality_scores(documents: DataFrame) -> DataFrame:
@@ -148,9 +147,9 @@ def quality_scores(documents: DataFrame) -> DataFrame:
 
 
 def accepted(documents: DataFrame) -> DataFrame:
-    """The documents that the scorer accepts, with all their columns."""
-    rows = scored(documents, scorer(documents))
-    return rows.where(F.col("score") >= ACCEPT).select(*documents.columns)
+    """The documents that the scorer accepts, with all their columns; one named ``score`` is kept as it is."""
+    name = free_name(documents, "score")
+    return scored(documents, scorer(documents), name).where(F.col(name) >= ACCEPT).select(*documents.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

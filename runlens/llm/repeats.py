@@ -31,6 +31,10 @@ ROUNDS = 2
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+# Rows without a doc_id count as the document with this one, the greatest there is.
+NO_ID = (1 << 63) - 1
+
+
 def symbol_starts(words: np.ndarray) -> np.ndarray:
     """Whether a symbol starts at each word after the pairing rounds."""
     names, starts = words, np.arange(len(words))
@@ -141,7 +145,7 @@ def repeated_windows(documents: DataFrame, size: int = 20) -> tuple[DataFrame, D
     """Profiles of all documents, and the texts that lose words: ``doc_id, text_key, n_removed, kept``."""
     if size < 16:
         raise ValueError("windows must have 16 words or more")
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
     profiles = written(texts.mapInArrow(_profiles, "doc_id bigint, n_words bigint, text_key bigint, digest string"), "profiles")
 
     by_name = "PARTITION BY name ORDER BY text_key"
@@ -182,7 +186,7 @@ def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     cut = cut.select("text_key", "n_removed", F.sha2("kept", 256).alias("cut_digest"))
     copy = (F.col("n_words") >= size) & ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     return (profiles.join(first.join(cut, "text_key", "left"), "text_key")
-            .select("doc_id", "n_words",
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_words",
                     F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
                     F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("cut_digest", "digest")).alias("kept_sha256")))
 

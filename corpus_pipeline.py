@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from runlens.llm import decontamination, mixing, ngram_join, quality, token_files
-from runlens.llm.tables import table, written
+from runlens.llm.tables import free_name, table, written
 
 # Near copies share this percentage of their five-word shingles.
 WORDS, PERCENT = 5, 80
@@ -25,9 +26,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies; rows without an id stay."""
-    groups = ngram_join.similar_sets(docs, n=WORDS, percent=PERCENT)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, repeated rows and rows without an id included; what has no words stays.
+
+    Rows are told apart by their place in the table, not by doc_id, so an unrelated text with the id of a copy is kept.
+    """
+    place = free_name(docs, "place")
+    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    groups = ngram_join.similar_sets(placed.select(F.col(place).alias("doc_id"), "text"), n=WORDS, percent=PERCENT)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(place))
+    return placed.join(copies, place, "left_anti").select(*docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +44,8 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents chosen to meet the weights of domains and languages."""
-    return mixing.mixed(docs, mixing.source_domain(), mixing.WEIGHTS, share=BUDGET, epochs=1).select(*docs.columns)
+    return mixing.mixed(docs, mixing.source_domain(), mixing.WEIGHTS, share=BUDGET, epochs=1,
+                        copies=free_name(docs, "copies")).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

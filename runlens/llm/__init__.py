@@ -2,5 +2,5 @@
 
 Each module holds one operation over a table of documents, vectors or web
 pages: cleaning, duplicate removal, decontamination, scoring, mixing and
-output. ``queries`` applies them to a folder of tables.
+output. The last function of a module applies it to a folder of tables.
 """

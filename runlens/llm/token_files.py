@@ -87,12 +87,12 @@ def _parts(text: bytes):
 class WordTokenizer:
     """Encodes texts with a tokenizer that treats white space as a border, remembering words.
 
-    It splits about ``CHUNK_BYTES`` of text at a time and forgets its words once they take
-    ``CACHE_BYTES``. A task makes its own, so that its words are freed when it ends.
+    It splits about ``CHUNK_BYTES`` of text at a time and forgets words not met lately, so that
+    those it knows take ``CACHE_BYTES`` at most. A task makes its own, so that its words are freed when it ends.
     """
 
     def __init__(self, path: str):
-        (self.tokenizer, self.letters, self.ends), self.known, self.held = _tokenizers(path), {}, 0
+        (self.tokenizer, self.letters, self.ends), self.known, self.older, self.held = _tokenizers(path), {}, {}, 0
         (self.border,) = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
@@ -114,9 +114,13 @@ class WordTokenizer:
 
     def _words(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        if self.held > CACHE_BYTES:
-            self.known, self.held = {}, 0
+        if self.held > CACHE_BYTES // 2:  # words that are not met again before the next time are forgotten
+            self.older, self.known, self.held = self.known, {}, 0
         new = set(itertools.chain.from_iterable(split)).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        self.held += sum(map(len, again)) + (WORD_OVERHEAD + 12) * len(again)
+        new -= again
         if self.letters:
             new = self._learn_letters(new)
         plain = [w for w in new if BORDER.encode() not in w]
@@ -141,10 +145,9 @@ class WordTokenizer:
         stems = {}
         for word in new:
             stem = word.lower().rstrip(b".,")
-            text = stem.decode()
-            if text.isalpha() and text.islower() and max(text) < "\u0250":
+            if stem.isalpha() or not stem.isascii() and (text := stem.decode()).isalpha() and text.islower() and max(text) < "\u0250":
                 stems[word] = stem
-        unknown = sorted(set(stems.values()).difference(self.known))
+        unknown = list(set(stems.values()).difference(self.known))
         for at in range(0, len(unknown), 500):
             part = unknown[at:at + 500]
             (found,) = self.letters.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)

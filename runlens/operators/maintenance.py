@@ -1,13 +1,13 @@
-"""Checks to run before changing the statistics table: what would be overwritten or collide."""
+"""Checks around changes of the statistics table: what would be overwritten or collide, and what became of each run."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions.times import day_bucket
-from runlens.operators.har import run_statistics
+from runlens.operators.har import measure_runs, run_statistics
 from runlens.sources.tables import legacy_as_bucketed
 
 KEY = schemas.STATISTICS_KEY
@@ -63,6 +63,28 @@ def statistics_key_collisions(testresults: DataFrame, statistics: DataFrame) ->
     return joined.where((F.col("staged_results") >= 2) | F.col("in_statistics"))
 
 
+def batch_outcomes(staged: DataFrame, statistics: DataFrame) -> DataFrame:
+    """What a statistics batch makes of every staged run: saved, overwritten by another staged run, or the reason it is rejected.
+
+    Of runs with one statistics key the greatest result id is stored (``saved_id``). ``replaced_stored`` tells whether
+    ``statistics``, the table before the batch, held the key of a saved run. Each HAR is parsed once and only keys are shuffled; a
+    rejected run has a group of its own, so that many of them do not meet in one task.
+    """
+    accepted = F.col("reason").isNull()
+    runs = measure_runs(staged).select(
+        "testresult_id", "testcase_id", F.when(accepted, day_bucket("datetime_run")).alias("day_bucket"),
+        F.col("datetime_run").alias("testresult_datetime_run"), "reason",
+        F.when(~accepted, F.col("testresult_id")).alias("_rejected"))
+    winner = F.max("testresult_id").over(Window.partitionBy(*KEY, "_rejected"))
+    stored = statistics.select(*KEY).distinct().withColumn("_stored", F.lit(True))
+    judged = runs.withColumn("saved_id", F.when(accepted, winner)).join(stored, KEY, "left")
+    saved = accepted & (F.col("saved_id") == F.col("testresult_id"))
+    return judged.select(
+        "testresult_id", "testcase_id",
+        F.coalesce("reason", F.when(saved, "saved").otherwise("overwritten")).alias("outcome"), "saved_id",
+        (saved & F.coalesce("_stored", F.lit(False))).alias("replaced_stored"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 REBUCKET_CONFLICTS_SQL = """

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions.times import instant
-from runlens.operators import exports, har, health, lookup, maintenance
+from runlens.operators import exports, failures, har, health, lookup, maintenance
 from runlens.plans import batch
 from runlens.sources import export, tables
 
@@ -125,6 +125,14 @@ def page_step_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return har.page_step_breakdown(_results(spark, tables_dir))
 
 
+def broken_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.broken_resources(_results(spark, tables_dir))
+
+
+def host_wait_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.host_wait_attribution(_results(spark, tables_dir))
+
+
 def har_parse_rate_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time the HAR analysis of the whole staging table: MB parsed per second per core."""
     results = _results(spark, tables_dir)
@@ -305,6 +313,14 @@ def export_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_failure_summary(_lines(spark, tables_dir))
 
 
+def failed_run_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.failed_run_triage(_lines(spark, tables_dir))
+
+
+def script_failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.script_failure_causes(_lines(spark, tables_dir))
+
+
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.export_file_audit(_lines(spark, tables_dir))
 
@@ -324,6 +340,11 @@ def statistics_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame
     return maintenance.statistics_key_collisions(_results(spark, tables_dir), _stats(spark, tables_dir))
 
 
+def batch_outcome_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the end-to-end batch makes of every run staged after importing the export files."""
+    return maintenance.batch_outcomes(import_result_export(spark, tables_dir), _stats(spark, tables_dir))
+
+
 # Pipelines that change tables (on copies under the work folder).
 
 def upsert_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def read_result_export(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", *FIELDS))
 
 
-def _normalized_with_reason(records: DataFrame) -> DataFrame:
+def _normalized_with_reason(records: DataFrame, *keep: str) -> DataFrame:
     run = parse_run_datetime(F.col("datetimeRun"))
     reason = (F.when(F.col("id").isNull() | F.col("testcaseId").isNull() | F.col("har").isNull(),
                      F.lit("missing_field"))
@@ -100,18 +100,19 @@ def _normalized_with_reason(records: DataFrame) -> DataFrame:
         run.alias("datetime_run"), "har", F.lit(False).alias("is_analyzed"),
         F.col("exitCode").alias("exit_code"),
         F.col("failScreenshotFilename").alias("fail_screenshot_filename"),
-        reason.alias("reason"))
+        reason.alias("reason"), *keep)
 
 
-def normalize_results(records: DataFrame) -> DataFrame:
+def normalize_results(records: DataFrame, *keep: str) -> DataFrame:
     """Records in the staging table's layout (with line provenance); unusable ones left out.
 
     Keeps id, test case, run time (parsed as UTC) and HAR; failed runs are
-    kept, since their HARs still describe the requests made.
+    kept, since their HARs still describe the requests made. ``keep`` names
+    further record fields to carry along.
     """
-    return (_normalized_with_reason(records).where(F.col("reason").isNull())
+    return (_normalized_with_reason(records, *keep).where(F.col("reason").isNull())
             .select("file_name", "line_no", "testresult_id", "testcase_id", "datetime_run", "har",
-                    "is_analyzed", "exit_code", "fail_screenshot_filename"))
+                    "is_analyzed", "exit_code", "fail_screenshot_filename", *keep))
 
 
 def import_lines(lines: DataFrame) -> DataFrame:

@@ -82,6 +82,13 @@ def remove_work_path(spark: SparkSession, path: str) -> None:
     _MADE.discard(path)
 
 
+def remove_in_work_path(spark: SparkSession, folder: str, name: str) -> None:
+    """Delete the folder ``name`` inside one named by ``new_work_path`` in this process; do nothing in any other folder."""
+    if folder in _MADE:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def remove_landed_files(spark: SparkSession, folder: str, names: list[str]) -> None:
     """Delete files of a landing folder named by ``new_work_path`` in this process; do nothing in any other folder."""
     if folder not in _MADE:

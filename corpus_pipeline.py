@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from runlens.llm import decontamination, mixing, ngram_join, quality, token_files
 from runlens.llm.tables import free_name, table, written

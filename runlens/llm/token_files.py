@@ -41,6 +41,8 @@ CHUNK_BYTES, CACHE_BYTES = 1 << 20, 48 << 20
 # What a remembered word takes beside its own bytes and its ids.
 WORD_OVERHEAD = 170
 GAP = re.compile(rb"[\x20\x09-\x0D]")
+# Signs that a tokenizer parts from the letters before them.
+SIGNS = b".,;:!?#$%&*"
 # A sign that never joins with the words around it.
 BORDER = "\x01"
 PLACES = "doc_id bigint, file string, frame int, offset bigint, n_tokens bigint"
@@ -59,7 +61,7 @@ def _tokenizers(path: str):
     agree. With it come the ids that end a word.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, models
     with open(path, encoding="utf-8") as file:
         parts = json.load(file)
     suffix = parts["model"].get("end_of_word_suffix")
@@ -69,7 +71,11 @@ def _tokenizers(path: str):
         {"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
     ends = np.zeros(max(parts["model"]["vocab"].values()) + 1, bool)
     ends[[i for token, i in parts["model"]["vocab"].items() if token.endswith(suffix)]] = True
-    return Tokenizer.from_file(path), Tokenizer.from_str(json.dumps(parts)), ends
+    letters = Tokenizer.from_str(json.dumps(parts))
+    # Each word is asked for once, so the model need not remember any itself.
+    letters.model = models.BPE(parts["model"]["vocab"], [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"]],
+                               cache_capacity=0, end_of_word_suffix=suffix, unk_token=parts["model"].get("unk_token"))
+    return Tokenizer.from_file(path), letters, ends
 
 
 def _parts(text: bytes):
@@ -141,13 +147,14 @@ class WordTokenizer:
         self.held += len(packed) + sum(map(len, words)) + WORD_OVERHEAD * len(words)
 
     def _learn_letters(self, new: set[bytes]) -> set[bytes]:
-        """Learn the words that are Latin letters, full stops and commas at the end aside; return the others."""
-        stems = {}
-        for word in new:
-            stem = word.lower().rstrip(b".,")
+        """Learn the words that are Latin letters, signs at the end aside; return the others."""
+        lower = [word for word in new if word.isalpha() and word.islower()]
+        rest, stems = new.difference(lower), {}
+        for word in rest:
+            stem = word.lower().rstrip(SIGNS)
             if stem.isalpha() or not stem.isascii() and (text := stem.decode()).isalpha() and text.islower() and max(text) < "\u0250":
                 stems[word] = stem
-        unknown = list(set(stems.values()).difference(self.known))
+        unknown = list(set(stems.values()).difference(self.known).union(lower))
         for at in range(0, len(unknown), 500):
             part = unknown[at:at + 500]
             (found,) = self.letters.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)
@@ -162,7 +169,7 @@ class WordTokenizer:
                     self._remember([sign], ids, np.array([0]), np.array([len(ids)]))
                 self.known[word] = self.known[stem] + self.known[sign] if sign else self.known[stem]
                 self.held += len(word) + len(self.known[word]) + WORD_OVERHEAD
-        return new.difference(stems)
+        return rest.difference(stems)
 
 
 def seek_table(entries: list[tuple[int, int, int]]) -> bytes:

@@ -29,3 +29,13 @@ def test_export_records_are_not_collected_in_arrow_batches(spark):
     plan = _plan(export.rejected_export_lines(_lines(spark)))
     assert "MapInArrow" not in plan and plan.count("BatchEvalPython") == 1
     assert record_fields(None, ["id"]) is None and record_fields(b'{"id": 1.50}', ["id"]) == ["1.50"]
+
+
+def test_import_sorts_no_hars(spark):
+    staged = spark.createDataFrame([("r0", "t", None, "old", False), ("r1", "t", None, "old", False)],
+                                   "testresult_id STRING, testcase_id STRING, datetime_run TIMESTAMP, har STRING, is_analyzed BOOLEAN")
+    after = export.import_result_export(_lines(spark), staged)
+    plan = _plan(after)
+    assert "SortMergeJoin" not in plan
+    assert not [step for step in plan.splitlines() if "SortAggregate" in step and "har" in step]
+    assert sorted((r.testresult_id, r.har) for r in after.collect()) == [("r0", "old"), ("r1", "2")]

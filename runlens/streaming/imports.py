@@ -39,6 +39,16 @@ class FileImports:
         return cls(landing, staging_path, f"{root}/checkpoint", f"{root}/log", f"{root}/rejected-lines", time.time_ns() // 1000)
 
 
+def held_results(records: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per file and result id: its records, and ``staged_before`` where ``staged`` has the id.
+
+    The staged ids grow with the backlog and are needed in every micro-batch, so they are hashed in the tasks, never broadcast.
+    """
+    before = staged.select("testresult_id").distinct().withColumn("staged_before", F.lit(True))
+    return (records.groupBy("file_name", "testresult_id").agg(F.count("*").alias("records"))
+            .join(before.hint("shuffle_hash"), "testresult_id", "left"))
+
+
 def import_batch(spark: SparkSession, t: FileImports, batch: DataFrame, batch_id: int) -> None:
     """Import one micro-batch; safe to repeat."""
     lines, own = lines_of_batch(batch, t.landing), f"import-{t.started}-"
@@ -49,8 +59,7 @@ def import_batch(spark: SparkSession, t: FileImports, batch: DataFrame, batch_id
      .write.mode("overwrite").parquet(f"{t.quarantine}/batch={batch_id}"))
     records = parsed.where(F.col("reason").isNull())
     others = [f for f in tables.snapshot_files(spark, t.staging) if not f.rsplit("/", 1)[-1].startswith(own)]
-    before = tables.read_testresults(spark, *others).select("testresult_id").distinct().withColumn("staged_before", F.lit(True))
-    held = records.groupBy("file_name", "testresult_id").agg(F.count("*").alias("records")).join(before, "testresult_id", "left")
+    held = held_results(records, tables.read_testresults(spark, *others))
     files = lines.select("file_name").distinct().withColumn("records", F.lit(0).cast("bigint"))  # files without a usable record count too
     (files.unionByName(held, allowMissingColumns=True).select(*[c.split()[0] for c in LOG.split(", ")])
      .write.mode("overwrite").parquet(f"{t.log}/batch={batch_id}"))

@@ -84,3 +84,10 @@ def test_a_folder_is_imported_by_its_path(spark, files, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         batch.import_folder(spark, str(tmp_path / "missing"), staging)
     assert len(list(tmp_path.rglob("*.json"))) == len(files)  # a folder that was passed in keeps its files
+
+
+def test_staged_ids_are_not_sent_to_the_driver(spark):
+    records = spark.createDataFrame([("f", "r1"), ("f", "r1"), ("f", "r2")], "file_name STRING, testresult_id STRING")
+    held = imports.held_results(records, spark.createDataFrame([("r1",), ("r1",)], "testresult_id STRING"))
+    assert "Broadcast" not in held._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.testresult_id, r.records, r.staged_before) for r in held.collect()) == [("r1", 2, True), ("r2", 1, None)]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.session import new_work_path, remove_landed_files, remove_work_path
+from runlens.session import SMALL_ROW_GROUPS, new_work_path, remove_landed_files, remove_work_path
 from runlens.sources import export, tables
 from runlens.streaming.stream import export_line_stream, lines_of_batch
 
@@ -53,7 +53,7 @@ def import_batch(spark: SparkSession, t: FileImports, batch: DataFrame, batch_id
     """Import one micro-batch; safe to repeat."""
     lines, own = lines_of_batch(batch, t.landing), f"import-{t.started}-"
     parsed_path = new_work_path(spark, f"import-batch-{batch_id}")
-    export.import_lines(lines).write.mode("errorifexists").parquet(parsed_path)
+    export.import_lines(lines).write.options(**SMALL_ROW_GROUPS).mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     (parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
      .write.mode("overwrite").parquet(f"{t.quarantine}/batch={batch_id}"))

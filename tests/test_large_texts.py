@@ -1,8 +1,14 @@
 """Texts of any size pass through tasks a few at a time."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from runlens.functions.strict_json import read_har, record_fields
 from runlens.operators import har
-from runlens.sources import export
+from runlens.session import new_work_path
+from runlens.sources import export, tables
 
 
 def _plan(df):
@@ -39,3 +45,10 @@ def test_import_sorts_no_hars(spark):
     assert "SortMergeJoin" not in plan
     assert not [step for step in plan.splitlines() if "SortAggregate" in step and "har" in step]
     assert sorted((r.testresult_id, r.har) for r in after.collect()) == [("r0", "old"), ("r1", "2")]
+
+
+def test_staged_hars_are_written_in_small_row_groups(spark):
+    results = spark.range(0, 1000, 1, 1).select(F.col("id").cast("string").alias("testresult_id"), F.lit("{}").alias("har"))
+    (file,) = Path(tables.write_testresults(results, new_work_path(spark, "staging")).removeprefix("file:")).glob("*.parquet")
+    found = pq.ParquetFile(file).metadata
+    assert found.num_rows == 1000 and max(found.row_group(i).num_rows for i in range(found.num_row_groups)) <= 200

@@ -156,7 +156,7 @@ def test_matches_plain_python_on_odd_rows(spark, odd_dir):
 def test_har_is_parsed_once_and_never_shuffled(spark, sf001):
     tr = spark.read.schema(schemas.TESTRESULTS).parquet(f"{sf001}/testresults.parquet")
     plan = har.run_statistics(tr)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+    assert plan.count("BatchEvalPython") == 1 and "MapInArrow" not in plan and "Exchange" not in plan
 
 
 def test_public_entry_operators(spark):

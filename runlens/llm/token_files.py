@@ -37,12 +37,16 @@ from runlens.session import new_work_path
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES = 1 << 20
 # Text that a task splits into words at a time, and what the words it remembers may take.
-CHUNK_BYTES, CACHE_BYTES = 1 << 20, 48 << 20
+CHUNK_BYTES, CACHE_BYTES = 1 << 20, 72 << 20
 # What a remembered word takes beside its own bytes and its ids.
 WORD_OVERHEAD = 170
 GAP = re.compile(rb"[\x20\x09-\x0D]")
 # Signs that a tokenizer parts from the letters before them.
 SIGNS = b".,;:!?#$%&*"
+# Bytes of lower-case Latin letters in UTF-8, those with accents included.
+LATIN = bytes([*range(0x61, 0x7B), *range(0x80, 0xC9)])
+# The first byte of marks that join with some letters only in lower case.
+JOINING = b"\xcc"
 # A sign that never joins with the words around it.
 BORDER = "\x01"
 PLACES = "doc_id bigint, file string, frame int, offset bigint, n_tokens bigint"
@@ -99,6 +103,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         (self.tokenizer, self.letters, self.ends), self.known, self.older, self.held = _tokenizers(path), {}, {}, 0
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         (self.border,) = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
@@ -118,15 +123,20 @@ class WordTokenizer:
         if texts:
             yield b"".join(self._words([part])[0] for part in _parts(last))
 
+    def _lowered(self, text: bytes) -> bytes:
+        """The text with A-Z in lower case, so that fewer words differ, where the tokenizer gives it the same ids."""
+        lower = text.lower() if self.letters and JOINING not in text else text
+        return text if any(token in lower for token in self.added) else lower
+
     def _words(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        split = [self._lowered(text).split() for text in texts]
         if self.held > CACHE_BYTES // 2:  # words that are not met again before the next time are forgotten
             self.older, self.known, self.held = self.known, {}, 0
         new = set(itertools.chain.from_iterable(split)).difference(self.known)
-        again = new.intersection(self.older)
+        again = [w for w in new if w in self.older]
         self.known.update((w, self.older[w]) for w in again)
         self.held += sum(map(len, again)) + (WORD_OVERHEAD + 12) * len(again)
-        new -= again
+        new.difference_update(again)
         if self.letters:
             new = self._learn_letters(new)
         plain = [w for w in new if BORDER.encode() not in w]
@@ -152,7 +162,7 @@ class WordTokenizer:
         rest, stems = new.difference(lower), {}
         for word in rest:
             stem = word.lower().rstrip(SIGNS)
-            if stem.isalpha() or not stem.isascii() and (text := stem.decode()).isalpha() and text.islower() and max(text) < "\u0250":
+            if stem.isalpha() or not stem.isascii() and not stem.translate(None, LATIN) and (text := stem.decode()).isalpha() and text.islower():
                 stems[word] = stem
         unknown = list(set(stems.values()).difference(self.known).union(lower))
         for at in range(0, len(unknown), 500):
@@ -161,14 +171,18 @@ class WordTokenizer:
             ids = np.array(found.ids, "<u4")
             ends = np.flatnonzero(self.ends[ids]) + 1
             self._remember(part, ids, np.append(0, ends[:-1]), ends)
+        known, held = self.known, 0
         for word, stem in stems.items():
             if word != stem:
-                sign = word[len(stem):]
-                if sign and sign not in self.known:
-                    ids = np.array(self.tokenizer.encode(sign.decode(), add_special_tokens=False).ids, "<u4")
-                    self._remember([sign], ids, np.array([0]), np.array([len(ids)]))
-                self.known[word] = self.known[stem] + self.known[sign] if sign else self.known[stem]
-                self.held += len(word) + len(self.known[word]) + WORD_OVERHEAD
+                ids, sign = known[stem], word[len(stem):]
+                if sign:
+                    if sign not in known:
+                        found = np.array(self.tokenizer.encode(sign.decode(), add_special_tokens=False).ids, "<u4")
+                        self._remember([sign], found, np.array([0]), np.array([len(found)]))
+                    ids += known[sign]
+                known[word] = ids
+                held += len(word) + len(ids) + WORD_OVERHEAD
+        self.held += held
         return rest.difference(stems)
 
 

@@ -1,5 +1,6 @@
 """Texts of any size pass through tasks a few at a time."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,6 +38,19 @@ def test_export_records_are_not_collected_in_arrow_batches(spark):
     assert record_fields(None, ["id"]) is None and record_fields(b'{"id": 1.50}', ["id"]) == ["1.50"]
 
 
+def test_hars_that_are_not_kept_are_read_with_their_lines(spark):
+    # Made-up records: usable HARs as text and as an object, a damaged one, none, and a line that is no record.
+    entry = {"startedDateTime": "2025-11-27T12:00:00.000Z", "time": 5.5, "response": {"status": 500}}
+    hars = [json.dumps({"log": {"entries": [entry, entry]}}), {"log": {"entries": [entry]}}, "{}", '{"log"', None]
+    records = [json.dumps({"id": f"r{i}", "testcaseId": "t", "datetimeRun": "2025-11-27 12:00:00", "har": h}) for i, h in enumerate(hars)]
+    lines = spark.createDataFrame([("a", i, line) for i, line in enumerate([*records, "{"])], "file_name STRING, line_no BIGINT, line STRING")
+    found, expected = (har.measure_runs(export.import_lines(lines, read_hars=read).withColumnRenamed("reason", "line_reason"), ("line_no", "line_reason"))
+                       for read in (True, False))
+    assert (_plan(found).count("BatchEvalPython"), _plan(expected).count("BatchEvalPython")) == (1, 2)
+    assert sorted(found.collect(), key=lambda r: r.line_no) == sorted(expected.collect(), key=lambda r: r.line_no)
+    assert [r.number_of_500 for r in found.orderBy("line_no").collect()] == [2, 1, 0, 0, 0, 0]
+
+
 def test_import_sorts_no_hars(spark):
     staged = spark.createDataFrame([("r0", "t", None, "old", False), ("r1", "t", None, "old", False)],
                                    "testresult_id STRING, testcase_id STRING, datetime_run TIMESTAMP, har STRING, is_analyzed BOOLEAN")
